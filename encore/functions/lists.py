@@ -49,10 +49,10 @@ def entry_score(entry) -> Column:
     return number(after_colon(e))
 
 
-def unpack(lists: DataFrame) -> DataFrame:
+def unpack(lists: DataFrame, keep=("owner_id", "list_kind", "ds")) -> DataFrame:
     """Typed entries of packed lists, malformed ones flagged with ok = false."""
     return (
-        explode_entries(lists)
+        explode_entries(lists, keep)
         .withColumn("item_id", entry_id("entry"))
         .withColumn("score", entry_score("entry"))
         .withColumn("ok", F.col("item_id").isNotNull())
@@ -75,7 +75,7 @@ def owner_lists(packed: DataFrame, kind: str, owner: str = "userid") -> DataFram
     """Latest list of a kind per owner with a decimal owner id, in long form:
     (owner, pos, entry, item_id, score, ok)."""
     latest = latest_lists(packed, kind).withColumn(owner, trimmed_int("owner_id"))
-    return unpack(latest.where(F.col(owner).isNotNull())).select(
+    return unpack(latest.where(F.col(owner).isNotNull()), keep=(owner,)).select(
         owner, "pos", "entry", "item_id", "score", "ok"
     )
 
