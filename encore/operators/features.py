@@ -78,10 +78,14 @@ def music_language_vector(text: Column, min_weight: float = 0.1) -> Column:
     return F.array(*[s.cast("double") for s in slots], other)
 
 
+def _key_is(key: str):
+    return lambda x: x["k"] == key
+
+
 def feed_language_vector(text: Column) -> Column:
     """Slots 0-3: 1 for keys 1-4 present; slot 4 is 1 when none is."""
     entries = F.coalesce(weighted_entries(text), F.array().cast("array<struct<k:string,w:double>>"))
-    slots = [F.when(F.exists(entries, lambda x, k=k: x["k"] == k), 1.0).otherwise(0.0) for k in FEED_LANG_KEYS]
+    slots = [F.when(F.exists(entries, _key_is(k)), 1.0).otherwise(0.0) for k in FEED_LANG_KEYS]
     other = F.when(sum([F.when(s != 0, 1).otherwise(0) for s in slots]) == 0, 1.0).otherwise(0.0)
     return F.array(*slots, other)
 
