@@ -99,3 +99,15 @@ def unit_hash(*cols, seed: int = 0) -> Column:
     the same key gives the same value whatever the partitioning."""
     h = F.xxhash64(F.lit(seed), *[_c(c) for c in cols])
     return F.pmod(h, F.lit(1_000_000_007)).cast("double") / F.lit(1_000_000_007.0)
+
+
+# A JSON string literal that holds a raw control character (JSON requires
+# those to be escaped): whole literals are consumed from the start so that
+# whitespace between tokens is never mistaken for string content.
+_RAW_CONTROL_IN_STRING = r'^(?:[^"]|"(?:[^"\\\x00-\x1f]|\\.)*")*"(?:[^"\\\x00-\x1f]|\\.)*[\x00-\x1f]'
+
+
+def strict_json_text(c) -> Column:
+    """False for text whose string literals hold unescaped control characters,
+    which lenient JSON readers accept but strict JSON forbids."""
+    return ~_c(c).rlike(_RAW_CONTROL_IN_STRING)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.functions.parse import before_colon, decimal_int, positive_int
+from encore.functions.parse import before_colon, decimal_int, positive_int, strict_json_text
 
 
 def song_artist_fields(song_artists: DataFrame) -> DataFrame:
@@ -41,7 +41,8 @@ def searched_songs(search_log: DataFrame) -> DataFrame:
     digits. Invalid JSON, video searches and empty objects give nothing."""
     keys = F.json_object_keys(F.get_json_object(F.col("songinfo"), "$.q.song"))
     first = F.get(keys, 0)
-    return search_log.select(decimal_int("userid").alias("userid"), first.alias("k")).where(
+    strict = search_log.where(strict_json_text("songinfo"))
+    return strict.select(decimal_int("userid").alias("userid"), first.alias("k")).where(
         (F.col("userid") > 0) & (F.length("k") > 1)
     ).select("userid", decimal_int("k").alias("songid")).where(F.col("songid").isNotNull())
 

@@ -141,3 +141,126 @@ def activity_tier(spark: SparkSession, data_dir: str, out_dir: str | None = None
         .otherwise(1)
     )
     return per_user.select("userid", "refreshes", "recommendations", tier.alias("tier"))
+
+
+# Avatar rows of the post feed with a numeric shown account, stated in SQL.
+_AVATAR_SQL = """
+SELECT userid, TRY_CAST(props['id'] AS BIGINT) AS friendid, props['alg'] AS alg, action, ds
+FROM action_log
+WHERE props['target'] = 'userphoto' AND props['page'] = 'eventpage' AND map_contains(props, 'is_update')
+  AND map_contains(props, 'alg') AND userid IS NOT NULL AND regexp_full_match(props['id'], '[0-9]+')
+  AND TRY_CAST(props['id'] AS BIGINT) IS NOT NULL
+"""
+
+# Daily avatar impressions and clicks, stated in SQL.
+PAIR_CLICK_COUNTS_SQL = """
+SELECT userid, friendid, alg, ds, count(*) FILTER (WHERE action = 'impress') AS impress,
+       count(*) FILTER (WHERE action = 'click') AS click
+FROM (""" + _AVATAR_SQL + """) GROUP BY ALL
+"""
+
+# Daily creator-card feedback, stated in SQL.
+CARD_FEEDBACK_SQL = """
+WITH r AS (
+  SELECT userid, ds, action, props['target'] AS target, props['resource'] AS resource,
+         props['targetid'] AS targetid, props['type'] AS type,
+         CASE WHEN props['target'] = 'follow' THEN props['resourceid'] ELSE props['targetid'] END AS puid
+  FROM action_log
+  WHERE props['page'] = 'eventpage' AND action IN ('impress', 'click') AND userid IS NOT NULL
+    AND props['target'] IN ('rcmmd_user', 'singer', 'taste', 'acquaintance', 'publisher',
+                            'not_interested', 'user_card', 'userphoto', 'follow'))
+SELECT userid, puid, ds,
+  count(*) FILTER (WHERE action = 'click' AND target = 'not_interested' AND resource = 'rcmmd_user') AS dislike,
+  count(*) FILTER (WHERE action = 'impress' AND target = 'user_card'
+                   AND resource IN ('rcmmd_user', 'singer', 'taste', 'acquaintance', 'publisher')) AS impress,
+  count(*) FILTER (WHERE action = 'click' AND target = 'userphoto'
+                   AND resource IN ('rcmmd_user', 'singer', 'taste', 'acquaintance', 'publisher')) AS click_photo,
+  count(*) FILTER (WHERE action = 'click' AND target = 'follow' AND targetid = 'button' AND resource = 'user_card'
+                   AND type IN ('rcmmd_user', 'singer', 'taste', 'acquaintance', 'publisher')) AS follow
+FROM r WHERE puid IS NOT NULL AND puid <> 'module'
+GROUP BY ALL
+"""
+
+# Follow-page impressions, stated in SQL.
+FOLLOW_PAGE_IMPRESSIONS_SQL = """
+SELECT userid, TRY_CAST(props['resourceid'] AS BIGINT) AS friendid, props['alg'] AS alg, props['type'] AS type, ds
+FROM action_log
+WHERE action = 'impress' AND props['page'] = 'addfollow' AND regexp_full_match(props['resourceid'], '[0-9]+')
+  AND TRY_CAST(props['resourceid'] AS BIGINT) IS NOT NULL
+"""
+
+# Daily feed dwell seconds, stated in SQL.
+DAILY_DWELL_SQL = """
+SELECT userid, ds, sum(TRY_CAST(props['time'] AS BIGINT)) AS duration
+FROM action_log
+WHERE action = 'view' AND props['type'] = 'end' AND props['id'] IN ('NMFriendsViewController', 'tracktimeline')
+  AND userid IS NOT NULL AND regexp_full_match(props['time'], '[0-9]+')
+  AND TRY_CAST(props['time'] AS BIGINT) BETWEEN 0 AND 18000
+GROUP BY ALL
+"""
+
+# Trailing dwell windows and the population mean, stated in SQL.
+DWELL_WINDOWS_SQL = """
+WITH d AS (""" + DAILY_DWELL_SQL + """),
+s AS (
+  SELECT userid,
+    sum(duration) FILTER (WHERE ds >= DATE '2026-11-30') AS dur1,
+    sum(duration) FILTER (WHERE ds >= DATE '2026-11-27') AS dur4,
+    sum(duration) FILTER (WHERE ds >= DATE '2026-11-24') AS dur7,
+    sum(duration) FILTER (WHERE ds >= DATE '2026-11-16') AS dur15,
+    sum(duration) AS dur30
+  FROM d WHERE ds BETWEEN DATE '2026-11-01' AND DATE '2026-11-30' GROUP BY userid)
+SELECT userid, coalesce(dur1, 0) AS dur1, coalesce(dur4, 0) AS dur4, coalesce(dur7, 0) AS dur7,
+       coalesce(dur15, 0) AS dur15, dur30, avg(dur30) OVER () AS avg_30
+FROM s
+"""
+
+_RUN_DAY_COUNTS = "SELECT * FROM (" + PAIR_CLICK_COUNTS_SQL + ") WHERE ds = DATE '2026-11-30'"
+
+# Run-day avatar click-through per alg and overall, stated in SQL.
+CTR_REPORT_SQL = """
+WITH c AS (""" + _RUN_DAY_COUNTS + """)
+SELECT alg, sum(impress) AS imp, sum(click) AS clk,
+       CASE WHEN sum(impress) = 0 THEN NULL ELSE sum(click) / sum(impress) END AS ctr
+FROM c GROUP BY alg
+UNION ALL
+SELECT NULL, sum(impress), sum(click), CASE WHEN sum(impress) = 0 THEN NULL ELSE sum(click) / sum(impress) END
+FROM c HAVING count(*) > 0
+"""
+
+# Run-day user-level click-through per alg and overall, stated in SQL.
+UV_CTR_REPORT_SQL = """
+WITH c AS (""" + _RUN_DAY_COUNTS + """)
+SELECT alg, count(DISTINCT userid) AS users, count(DISTINCT userid) FILTER (WHERE click > 0) AS click_users,
+       count(DISTINCT userid) FILTER (WHERE click > 0) / count(DISTINCT userid) AS uv_ctr
+FROM c GROUP BY alg
+UNION ALL
+SELECT NULL, count(DISTINCT userid), count(DISTINCT userid) FILTER (WHERE click > 0),
+       count(DISTINCT userid) FILTER (WHERE click > 0) / count(DISTINCT userid)
+FROM c HAVING count(*) > 0
+"""
+
+# Run-day funnel on the post feed, stated in SQL.
+PAGE_FUNNEL_SQL = """
+WITH r AS (SELECT userid, action, props['target'] AS target FROM action_log
+           WHERE ds = DATE '2026-11-30' AND props['page'] = 'eventpage' AND props['scene'] = 'feed'),
+a AS (SELECT * FROM r WHERE action = 'click' AND userid IS NOT NULL AND coalesce(target, '') <> 'not_interested')
+SELECT (SELECT count(*) FROM r WHERE action = 'impress') AS imp_cnt,
+       (SELECT count(DISTINCT userid) FROM a) AS clk_cnt, target AS type, count(DISTINCT userid) AS cnt
+FROM a WHERE target IS NOT NULL GROUP BY target
+"""
+
+# Exposure-to-follow conversion per surface, stated in SQL.
+EXPOSURE_FOLLOW_CONVERSION_SQL = """
+WITH fol AS (SELECT DISTINCT userid, friendid FROM follow_edges WHERE friendid IS NOT NULL),
+shown AS (
+  SELECT DISTINCT 'follow_page' AS surface, userid, friendid FROM (""" + FOLLOW_PAGE_IMPRESSIONS_SQL + """)
+  WHERE userid IS NOT NULL
+  UNION
+  SELECT DISTINCT 'feed_avatar', userid, friendid FROM (""" + PAIR_CLICK_COUNTS_SQL + """) WHERE impress > 0),
+s AS (SELECT surface, count(*) AS shown, count(fol.userid) AS followed
+      FROM shown LEFT JOIN fol USING (userid, friendid) GROUP BY surface)
+SELECT g.surface, coalesce(shown, 0) AS shown, coalesce(followed, 0) AS followed,
+       CASE WHEN coalesce(shown, 0) = 0 THEN NULL ELSE followed / shown END AS rate
+FROM (VALUES ('follow_page'), ('feed_avatar')) g(surface) LEFT JOIN s USING (surface)
+"""
