@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.lists import owner_lists
 from encore.operators import catalog, logs, recall
+from encore.plans import catalog_jobs, list_jobs, log_reports
 from encore.plans.defaults import RUN_DAY
 from encore.sources.sinks import write_serving_text, write_snapshot, write_tsv
 from encore.sources.tables import Tables
@@ -164,3 +165,60 @@ def follow_training_sets(spark: SparkSession, data_dir: str, out_dir: str | None
         write_serving_text(pack(out, "userid", "seq_pos", F.col("friendid")), "userid", "payload",
                            f"{out_dir}/sequences", gzip=False)
     return out
+
+
+def _top_neighbours_sql(kind: str, k: int = 20) -> str:
+    return """
+WITH r AS (SELECT owner AS userid, item_id AS friendid, score FROM (""" + list_jobs.LATEST_ENTRIES_SQL + f""")
+           WHERE list_kind = '{kind}' AND owner IS NOT NULL AND item_id IS NOT NULL AND score IS NOT NULL
+             AND item_id <> owner),
+b AS (SELECT userid, friendid, max(score) AS score FROM r GROUP BY ALL)
+SELECT userid, CAST(pos AS INTEGER) AS pos, friendid, score, '{kind}' AS alg FROM (
+  SELECT *, row_number() OVER (PARTITION BY userid ORDER BY score DESC, friendid) AS pos FROM b)
+WHERE pos <= {k}
+"""
+
+
+# Top-20 collaborative-filtering neighbours, stated in SQL.
+TOP_NEIGHBOURS_SQL = _top_neighbours_sql("cf1")
+
+# Both neighbour sources stacked, stated in SQL.
+MERGE_NEIGHBOURS_SQL = ("SELECT userid, alg, pos, friendid, score FROM (" + _top_neighbours_sql("cf1")
+                        + ") UNION ALL SELECT userid, alg, pos, friendid, score FROM ("
+                        + _top_neighbours_sql("deepwalk") + ")")
+
+_FATIGUE_7D_SQL = """SELECT DISTINCT userid, TRY_CAST(puid AS BIGINT) AS creatorid FROM (""" + \
+    log_reports.CARD_FEEDBACK_SQL + """) WHERE ds BETWEEN DATE '2026-11-24' AND DATE '2026-11-30'
+    AND regexp_full_match(puid, '[0-9]+') AND TRY_CAST(puid AS BIGINT) IS NOT NULL"""
+
+# Song channel of creator recall, stated in SQL.
+SONG_RECALL_SQL = """
+WITH prefs AS (SELECT owner AS userid, item_id AS songid FROM (""" + list_jobs.LATEST_ENTRIES_SQL + """)
+               WHERE list_kind = 'song_pref' AND pos <= 200 AND owner IS NOT NULL AND item_id IS NOT NULL),
+sc AS (""" + catalog_jobs.SONG_CREATOR_DIM_SQL + """)
+SELECT DISTINCT p.userid, sc.creatorid, p.songid AS reasonid, 's' AS rtype, 'v1' AS alg
+FROM prefs p JOIN sc USING (songid)
+WHERE sc.creatorid NOT IN (SELECT userid FROM accounts WHERE official)
+  AND NOT EXISTS (SELECT 1 FROM (""" + _FATIGUE_7D_SQL + """) f WHERE f.userid = p.userid AND f.creatorid = sc.creatorid)
+"""
+
+# Follow channel of creator recall, stated in SQL.
+FOLLOW_RECALL_SQL = """
+WITH vf AS (SELECT DISTINCT userid, friendid FROM follow_edges
+            WHERE friendid IN (SELECT userid FROM accounts WHERE verified)),
+nb AS (""" + MERGE_NEIGHBOURS_SQL + """)
+SELECT DISTINCT vf.userid, nb.friendid AS creatorid, vf.friendid AS reasonid, 'u' AS rtype, nb.alg
+FROM vf JOIN nb ON nb.userid = vf.friendid
+WHERE nb.friendid <> vf.userid
+  AND nb.friendid NOT IN (SELECT userid FROM accounts WHERE official)
+  AND NOT EXISTS (SELECT 1 FROM follow_edges e WHERE e.userid = vf.userid AND e.friendid = nb.friendid)
+  AND NOT EXISTS (SELECT 1 FROM (""" + _FATIGUE_7D_SQL + """) f WHERE f.userid = vf.userid AND f.creatorid = nb.friendid)
+"""
+
+# Verified-follow ratings with follow-sequence positions, stated in SQL.
+FOLLOW_TRAINING_SETS_SQL = """
+WITH p AS (SELECT userid, friendid, min(createtime) AS t FROM follow_edges
+           WHERE friendid IN (SELECT userid FROM accounts WHERE verified) GROUP BY ALL)
+SELECT userid, friendid, 1.0 AS rating,
+       CAST(row_number() OVER (PARTITION BY userid ORDER BY t ASC NULLS LAST, friendid) AS INTEGER) AS seq_pos FROM p
+"""
