@@ -197,3 +197,97 @@ def alg_family_vectors(spark: SparkSession, data_dir: str, out_dir: str | None =
     fam, code = fx.alg_family(F.col("alg"))
     return algs.select("alg", fam.cast("int").alias("family"), code.cast("int").alias("code"),
                        one_hot(fam, 10).alias("vector"))
+
+
+# Post type codes, stated in SQL.
+POST_TYPE_CODES_SQL = """
+SELECT eventId AS eventid, creatorId AS creatorid, CASE eventType
+  WHEN 'share_playlist' THEN 13 WHEN 'share_djprogram' THEN 17 WHEN 'share_album' THEN 19 WHEN 'share_mv' THEN 21
+  WHEN 'forward' THEN 22 WHEN 'share_column' THEN 24 WHEN 'share_djradio' THEN 28 WHEN 'share_artist' THEN 36
+  WHEN 'share_concert' THEN 38 WHEN 'pub_video' THEN 39 WHEN 'share_video' THEN 41 END AS event_type,
+  createTime AS createtime
+FROM post_pool WHERE eventType IN ('share_playlist', 'share_djprogram', 'share_album', 'share_mv', 'forward',
+  'share_column', 'share_djradio', 'share_artist', 'share_concert', 'pub_video', 'share_video')
+"""
+
+# Creators with 10 < typed posts < 5000 since 2026-10-31 00:00 UTC, stated in SQL.
+ACTIVE_CREATORS_SQL = """
+SELECT creatorid AS user_id, count(*) AS cnt FROM (""" + POST_TYPE_CODES_SQL + """)
+WHERE createtime > 1793404800 GROUP BY creatorid HAVING count(*) > 10 AND count(*) < 5000
+"""
+
+# Post calendar and age features, stated in SQL.
+POST_AGE_DAY_FEATURES_SQL = """
+SELECT eventId AS eventid, CAST(dayofyear(d) AS INTEGER) AS day_of_year, CAST(dayofmonth(d) AS INTEGER) AS day_of_month,
+       CAST(floor((1796083200 - createTime) / 86400) AS BIGINT) AS age_days
+FROM (SELECT *, DATE '1970-01-01' + CAST(floor(createTime / 86400) AS INTEGER) AS d FROM post_pool)
+"""
+
+# Statistics column readiness, stated in SQL.
+FEATURE_READINESS_SQL = """
+SELECT * FROM (VALUES
+  ('score', (SELECT count(score) FROM post_pool)),
+  ('impressCount', (SELECT count(impressCount) FROM post_pool)),
+  ('clickCount', (SELECT count(clickCount) FROM post_pool)),
+  ('zanCount', (SELECT count(zanCount) FROM post_pool)),
+  ('commentCount', (SELECT count(commentCount) FROM post_pool)),
+  ('forwardCount', (SELECT count(forwardCount) FROM post_pool)),
+  ('segments', (SELECT count(segments) FROM post_pool))) t(column_name, non_null)
+""".replace("FROM (VALUES", "FROM (SELECT column_name, non_null, non_null > 0 AS ready FROM (VALUES", 1) + ")"
+
+
+def _mag_sql(c: str) -> str:
+    x = f"coalesce({c}, 0)"
+    slot = f"CASE WHEN {x} = 0 THEN 0 WHEN {x} BETWEEN 1 AND 99999 THEN length(CAST({x} AS VARCHAR)) - 1 ELSE 4 END"
+    return f"[CASE WHEN {slot} = 0 THEN 1.0 ELSE 0.0 END, CASE WHEN {slot} = 1 THEN 1.0 ELSE 0.0 END, " \
+           f"CASE WHEN {slot} = 2 THEN 1.0 ELSE 0.0 END, CASE WHEN {slot} = 3 THEN 1.0 ELSE 0.0 END, " \
+           f"CASE WHEN {slot} = 4 THEN 1.0 ELSE 0.0 END]"
+
+
+# Smoothed rates and magnitude one-hots, stated in SQL.
+POST_RATE_FEATURES_SQL = f"""
+SELECT eventId AS eventid,
+  (coalesce(clickCount, 0) + 100) / (coalesce(impressCount, 0) + 1000) AS ctr,
+  coalesce(zanCount, 0) / (coalesce(impressCount, 0) + 1) AS zan_rate,
+  coalesce(commentCount, 0) / (coalesce(impressCount, 0) + 1) AS comment_rate,
+  coalesce(forwardCount, 0) / (coalesce(impressCount, 0) + 1) AS forward_rate,
+  {_mag_sql("zanCount")} AS zan_mag, {_mag_sql("commentCount")} AS comment_mag,
+  {_mag_sql("forwardCount")} AS forward_mag,
+  CASE WHEN coalesce(score, 0) > -1 THEN ln(1 + coalesce(score, 0)) END AS log_score
+FROM post_pool
+"""
+
+
+def _entry_sql(seg: str, slot: int) -> str:
+    return f"list_filter(coalesce(segments, []), lambda s: s.segment = '{seg}' AND s.slot = {slot})[1]"
+
+
+# Flattened segment profile, stated in SQL.
+SEGMENT_CTR_PROFILE_SQL = "SELECT eventId AS eventid, [" + ", ".join(
+    f"CAST(coalesce({_entry_sql(seg, i)}.impressions, 0) AS DOUBLE), "
+    f"CAST(coalesce({_entry_sql(seg, i)}.clicks, 0) AS DOUBLE), "
+    f"CASE WHEN {_entry_sql(seg, i)} IS NULL THEN 0.0 ELSE (coalesce({_entry_sql(seg, i)}.clicks, 0) + 100) / "
+    f"(coalesce({_entry_sql(seg, i)}.impressions, 0) + 10000) END"
+    for seg, n in PROFILE_LAYOUT for i in range(n)) + "] AS profile FROM post_pool"
+
+# Age segment statistics pivoted to four structs, stated in SQL.
+SEGMENT_CTR_PIVOT_SQL = "SELECT eventId AS eventid, [" + ", ".join(
+    f"{{'slot': {i}, 'impressions': CAST(coalesce({_entry_sql('age', i)}.impressions, 0) AS BIGINT), "
+    f"'clicks': CAST(coalesce({_entry_sql('age', i)}.clicks, 0) AS BIGINT), "
+    f"'clickrate': CASE WHEN coalesce({_entry_sql('age', i)}.impressions, 0) = 0 THEN 0.0 ELSE "
+    f"coalesce({_entry_sql('age', i)}.clicks, 0) / {_entry_sql('age', i)}.impressions END}}"
+    for i in range(4)) + "] AS stats FROM post_pool"
+
+# Algorithm families, stated in SQL.
+ALG_FAMILY_VECTORS_SQL = """
+WITH a AS (SELECT DISTINCT alg FROM feed_log),
+f AS (SELECT alg, CASE
+  WHEN contains(alg, 'hotEvent') THEN 0 WHEN starts_with(alg, 'category') THEN 1
+  WHEN starts_with(alg, 'goodEvent') THEN 2 WHEN contains(alg, 'keyword') THEN 3
+  WHEN contains(alg, 'itembased') THEN 4 WHEN starts_with(alg, 'tag_E') THEN 5
+  WHEN contains(lower(alg), 'artist') THEN 6 WHEN starts_with(alg, 'playaction') THEN 7
+  WHEN alg = 'userEvent' THEN 8 ELSE 9 END AS family FROM a)
+SELECT alg, family, [6, -1, 5, 11, 4, -12, -2, 2, -10, NULL][family + 1] AS code,
+       list_transform(range(10), lambda i: CASE WHEN i = family THEN 1.0 ELSE 0.0 END) AS vector
+FROM f
+"""
