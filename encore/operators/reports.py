@@ -43,41 +43,36 @@ def uv_ctr_report(counts: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_exact_below(rows: DataFrame, group: list[str], value: str, flag: str | None,
-                                exact_below: int = 1000, rsd: float = 0.005) -> DataFrame:
-    """Distinct counts per group: a HyperLogLog estimate (no shuffle of the
-    values themselves), replaced by the exact count for groups whose estimate
-    is small. Only the rows of small groups are de-duplicated exactly, so the
-    exact pass is bounded by `exact_below` values per group."""
-    cols = [F.approx_count_distinct(value, rsd).alias("users")]
-    if flag is not None:
-        cols.append(F.approx_count_distinct(F.when(F.col(flag), F.col(value)), rsd).alias("click_users"))
-    est = rows.groupBy(*group).agg(*cols)
-    limit = int(exact_below * 1.2) + 50
-    small = est.where(F.col("users") <= limit).select(*group)
-    ex_cols = [F.count_distinct(value).alias("x_users")]
-    if flag is not None:
-        ex_cols.append(F.count_distinct(F.when(F.col(flag), F.col(value))).alias("x_click_users"))
-    exact = rows.join(small, group, "left_semi").groupBy(*group).agg(*ex_cols)
-    picked = [F.coalesce("x_users", "users").alias("users")]
-    if flag is not None:
-        picked.append(F.coalesce("x_click_users", "click_users").alias("click_users"))
-    return est.join(exact, group, "left").select(*group, *picked)
-
-
-def uv_ctr_report_approx(counts: DataFrame, exact_below: int = 1000) -> DataFrame:
-    """uv_ctr_report with approximate distinct counts for very large logs:
-    HyperLogLog estimates, exact for small groups."""
+def uv_ctr_report_approx(counts: DataFrame, exact_below: int = 1000, lg_k: int = 16) -> DataFrame:
+    """uv_ctr_report with approximate distinct counts for very large logs.
+
+    One rollup pass builds mergeable HyperLogLog sketches (2^lg_k buckets,
+    about 0.4% relative standard error at lg_k = 16) per alg and overall, so
+    user ids are never shuffled for de-duplication. Groups whose estimate is small are recounted
+    exactly from their own rows only; when no group is small, the exact
+    passes meet an empty side and adaptive execution drops them."""
     rows = counts.select("alg", "userid", (F.col("click") > 0).alias("clicked"))
-    per_alg = approx_distinct_exact_below(rows, ["alg"], "userid", "clicked", exact_below)
-    overall_rows = rows.withColumn("_all", F.lit(1))
-    overall = approx_distinct_exact_below(overall_rows, ["_all"], "userid", "clicked", exact_below).select(
-        F.lit(None).cast("string").alias("alg"), "users", "click_users"
+    est = rows.rollup("alg").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("userid", lg_k)).alias("users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.col("clicked"), F.col("userid")), lg_k)).alias("click_users"),
+        F.grouping("alg").alias("_total"),
     )
-    return per_alg.unionByName(overall).select(
-        "alg", F.col("users").cast("bigint"), F.col("click_users").cast("bigint"),
-        (F.col("click_users") / F.col("users")).alias("uv_ctr"),
+    limit = int(exact_below * 1.2) + 50
+    small_algs = est.where((F.col("_total") == 0) & (F.col("users") <= limit)).select("alg")
+    exact_cols = [F.count_distinct("userid").alias("x_users"),
+                  F.count_distinct(F.when(F.col("clicked"), F.col("userid"))).alias("x_click_users")]
+    exact_algs = rows.join(small_algs, "alg", "left_semi").groupBy("alg").agg(*exact_cols).withColumn(
+        "_total", F.lit(1).cast("byte") * 0)
+    small_total = est.where((F.col("_total") == 1) & (F.col("users") <= limit)).select(F.lit(1).alias("_one"))
+    exact_total = rows.crossJoin(F.broadcast(small_total)).agg(*exact_cols).where(F.col("x_users") > 0).select(
+        F.lit(None).cast("string").alias("alg"), "x_users", "x_click_users", F.lit(1).cast("byte").alias("_total"))
+    exact = exact_algs.select("alg", "x_users", "x_click_users", F.col("_total").cast("byte")).unionByName(exact_total)
+    out = est.join(exact, [est["_total"] == exact["_total"], est["alg"].eqNullSafe(exact["alg"])], "left").select(
+        F.when(est["_total"] == 1, F.lit(None)).otherwise(est["alg"]).cast("string").alias("alg"),
+        F.coalesce("x_users", "users").cast("bigint").alias("users"),
+        F.coalesce("x_click_users", "click_users").cast("bigint").alias("click_users"),
     )
+    return out.withColumn("uv_ctr", F.col("click_users") / F.col("users"))
 
 
 def list_length_histogram(spark: SparkSession, lengths: DataFrame, length: str = "len") -> DataFrame:

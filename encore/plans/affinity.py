@@ -31,7 +31,9 @@ from encore.operators.interactions import daily_interactions, interaction_window
 from encore.operators.ranking import demote_seen_head, rank_per_user
 from encore.operators.scoring import PLACES, creator_recency, follow_age_decay, relation_weight, standardize
 from encore.plans.defaults import RUN_DAY, as_of_for, epoch_ms, epoch_s
-from encore.sources.sinks import load_pipeline_model, path_exists, save_model, write_serving_text, write_snapshot
+from encore.sources.sinks import (
+    load_pipeline_model, materialize, path_exists, save_model, write_serving_text, write_snapshot,
+)
 from encore.sources.tables import Tables
 from encore.sources.workspace import job_dir
 from encore.functions.lists import pack
@@ -187,7 +189,7 @@ def affinity_model_train(spark: SparkSession, data_dir: str, out_dir: str | None
     writes the areas under the ROC and precision-recall curves."""
     t = Tables(spark, data_dir)
     home = job_dir(spark, "affinity_model", data_dir, out_dir)
-    rows = labelled_edges(t, run_day)
+    rows = materialize(labelled_edges(t, run_day), f"{home}/dataset")
     is_test = F.pmod(F.col("userid"), F.lit(10)) == test_bucket
     train, test = rows.where(~is_test), rows.where(is_test)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=200, regParam=0.01)

@@ -17,7 +17,7 @@ from encore.functions.parse import decimal_int
 from encore.operators import catalog, logs
 from encore.plans.affinity import _evaluate_binary, write_report
 from encore.plans.recall_jobs import follow_training_sets
-from encore.sources.sinks import save_model
+from encore.sources.sinks import materialize, save_model
 from encore.sources.tables import Tables
 from encore.sources.workspace import job_dir
 
@@ -51,8 +51,9 @@ def follow_model_train(spark: SparkSession, data_dir: str, out_dir: str | None =
     writes the area under ROC."""
     home = job_dir(spark, "follow_model", data_dir, out_dir)
     feats = ["dislike", "impress", "from_search"] + (["click_photo"] if use_click_photo else [])
-    rows = candidate_labels(Tables(spark, data_dir)).select(
-        "userid", "puid", F.col("label").cast("double").alias("label"), *[F.col(c).cast("double") for c in feats])
+    rows = materialize(candidate_labels(Tables(spark, data_dir)).select(
+        "userid", "puid", F.col("label").cast("double").alias("label"), *[F.col(c).cast("double") for c in feats]),
+        f"{home}/dataset")
     is_test = F.pmod(F.col("userid"), F.lit(10)) == test_bucket
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=200, regParam=0.01)
     model = Pipeline(stages=[VectorAssembler(inputCols=feats, outputCol="features"), lr]).fit(rows.where(~is_test))
@@ -70,7 +71,8 @@ def als_follow_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
     pairs with userid % 10 = 3 are held out and predicted where both their
     user and account were seen in training. Saves the model and writes RMSE."""
     home = job_dir(spark, "als_follow", data_dir, out_dir)
-    ratings = follow_training_sets(spark, data_dir).select("userid", "friendid", "rating")
+    ratings = materialize(follow_training_sets(spark, data_dir).select("userid", "friendid", "rating"),
+                          f"{home}/ratings")
     users = dense_index(ratings.select("userid").distinct(), [F.col("userid")], "u").withColumn("u", F.col("u").cast("int"))
     items = dense_index(ratings.select("friendid").distinct(), [F.col("friendid")], "i").withColumn(
         "i", F.col("i").cast("int"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from encore.functions.parse import unit_hash
 from encore.operators import trips
 from encore.plans.affinity import write_report
-from encore.sources.sinks import load_pipeline_model, path_exists, save_model, write_tsv
+from encore.sources.sinks import load_pipeline_model, materialize, path_exists, save_model, write_tsv
 from encore.sources.tables import Tables
 from encore.sources.workspace import job_dir
 
@@ -50,7 +50,7 @@ def fare_model_train(spark: SparkSession, data_dir: str, out_dir: str | None = N
     calendar features, fitted on a seeded 80% of trips; returns predictions
     for the other 20%. Saves the model and writes the test RMSE."""
     home = job_dir(spark, "fare_model", data_dir, out_dir)
-    rows = _model_rows(trips.trip_features(Tables(spark, data_dir).trips))
+    rows = materialize(_model_rows(trips.trip_features(Tables(spark, data_dir).trips)), f"{home}/dataset")
     train, test = _split(rows, seed)
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),

@@ -85,3 +85,12 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write a frame that several actions will read (a training set, say) to
+    shared storage and read it back: later actions start from the files
+    instead of recomputing the plan, and a lost executor costs a re-read, not
+    a recomputation of the whole lineage."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
