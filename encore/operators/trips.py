@@ -33,11 +33,13 @@ def ingest(trips: DataFrame) -> DataFrame:
 def distance_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
                 statute_per_nautical: float = STATUTE_PER_NAUTICAL) -> Column:
     """Great-circle distance by the spherical law of cosines, cosine clamped
-    to [-1, 1]."""
+    to [-1, 1]. Identical ends are exactly 0: the formula's rounding would
+    otherwise leave a few centimetres and let a zero-length trip look valid."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
     cosang = F.sin(p1) * F.sin(p2) + F.cos(p1) * F.cos(p2) * F.cos(F.radians(lon1 - lon2))
     angle = F.degrees(F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cosang))))
-    return angle * F.lit(NAUTICAL_MILES_PER_DEGREE * statute_per_nautical * KM_PER_STATUTE_MILE)
+    km = angle * F.lit(NAUTICAL_MILES_PER_DEGREE * statute_per_nautical * KM_PER_STATUTE_MILE)
+    return F.when((lat1 == lat2) & (lon1 == lon2), F.lit(0.0)).otherwise(km)
 
 
 def calendar(ts: Column, offset_hours: int = -5) -> list[Column]:
