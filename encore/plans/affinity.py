@@ -35,6 +35,7 @@ from encore.sources.sinks import (
     load_pipeline_model, materialize, path_exists, save_model, write_serving_text, write_snapshot,
 )
 from encore.sources.tables import Tables
+from encore.plans import catalog_jobs, follow_ranking, graph_jobs
 from encore.sources.workspace import job_dir
 from encore.functions.lists import pack
 
@@ -240,3 +241,65 @@ def blended_affinity_ranking(spark: SparkSession, data_dir: str, out_dir: str |
         "blend", F.col("n_score") + F.coalesce("prob", F.lit(0.0)))
     return rank_per_user(blended, [F.col("blend").desc(), F.col("friendid")]).select(
         "userid", "friendid", "pos", "blend")
+
+
+# Per-edge feature table at run day 2026-11-30, stated in SQL.
+AFFINITY_EDGE_FEATURES_SQL = """
+WITH e AS (SELECT userid, friendid, min(createtime) AS createtime FROM follow_edges
+           WHERE friendid IS NOT NULL
+             AND friendid IN (SELECT userid FROM accounts WHERE event_count > 0 AND status = 0) GROUP BY ALL),
+phone AS (""" + graph_jobs.PHONE_CONTACT_PAIRS_SQL + """),
+srch AS (SELECT DISTINCT userid, friendid FROM (""" + catalog_jobs.SEARCHED_CREATORS_SQL + """)),
+pl AS (SELECT TRY_CAST(trim(owner_id) AS BIGINT) AS userid, unnest(string_split(payload, ',')) AS entry
+       FROM packed_lists WHERE list_kind = 'artist_play' AND payload IS NOT NULL
+         AND regexp_full_match(trim(owner_id), '[0-9]+')),
+song AS (SELECT DISTINCT pl.userid, a.userid AS friendid FROM pl JOIN artists a
+         ON a.artistid = TRY_CAST(trim(split_part(pl.entry, ':', 1)) AS BIGINT)
+         WHERE regexp_full_match(trim(split_part(pl.entry, ':', 1)), '[0-9]+')
+           AND TRY_CAST(trim(split_part(pl.entry, ':', 1)) AS BIGINT) > 0),
+act AS (""" + catalog_jobs.CREATOR_ACTIVITY_SQL + """),
+w AS (""" + follow_ranking.INTERACTION_WINDOWS_SQL + """)
+SELECT e.userid, e.friendid, CAST(floor((1796083200000 - e.createtime) / 86400000) AS BIGINT) AS time_dist,
+  CASE WHEN phone.userid IS NULL THEN 0 ELSE 1 END AS from_phone,
+  CASE WHEN srch.userid IS NULL THEN 0 ELSE 1 END AS from_search,
+  CASE WHEN song.userid IS NULL THEN 0 ELSE 1 END AS from_song,
+  CASE WHEN e.friendid IN (SELECT userid FROM artists) THEN 1 ELSE 0 END AS from_artist,
+  CASE WHEN e.friendid IN (SELECT userid FROM artists WHERE tag = 'star') THEN 1 ELSE 0 END AS from_star,
+  coalesce(act.size, 0) AS evt_size, coalesce(act.evt_dist, 108) AS evt_dist,
+  coalesce(w.cnt, 0) AS cnt, coalesce(w.cnt4, 0) AS cnt4, coalesce(w.cnt7, 0) AS cnt7,
+  coalesce(w.cnt15, 0) AS cnt15, coalesce(w.cnt31, 0) AS cnt31
+FROM e
+LEFT JOIN phone ON phone.userid = e.userid AND phone.friendid = e.friendid
+LEFT JOIN srch ON srch.userid = e.userid AND srch.friendid = e.friendid
+LEFT JOIN song ON song.userid = e.userid AND song.friendid = e.friendid
+LEFT JOIN act ON act.creatorid = e.friendid
+LEFT JOIN w ON w.userid = e.userid AND w.friendid = e.friendid
+"""
+
+# Flag coverage of the edge table, stated in SQL.
+FLAG_COVERAGE_SQL = ("SELECT count(*) AS total, sum(from_phone) AS from_phone, sum(from_search) AS from_search, "
+                     "sum(from_song) AS from_song, sum(from_artist) AS from_artist, sum(from_star) AS from_star "
+                     "FROM (" + AFFINITY_EDGE_FEATURES_SQL + ")")
+
+# Rule-based affinity ranking, stated in SQL.
+RULE_AFFINITY_RANKING_SQL = """
+WITH f AS (""" + AFFINITY_EDGE_FEATURES_SQL + """),
+posts AS (SELECT p.eventId AS eventid, TRY_CAST(trim(p.creatorId) AS BIGINT) AS creatorid,
+                 CAST(floor((1796083200 - p.createTime) / 86400) AS BIGINT) AS age
+          FROM post_engagement p WHERE regexp_full_match(trim(p.creatorId), '[0-9]+')
+            AND p.eventId IN (SELECT eventid FROM (""" + catalog_jobs.POST_ENGAGERS_SQL + """))),
+u AS (SELECT creatorid, max(CASE WHEN age <= 4 THEN 1.0 ELSE 1.0 / (1.0 + ln(age) / ln(3)) END) AS u FROM posts
+      GROUP BY creatorid),
+s AS (SELECT f.userid, f.friendid,
+        round(round(CASE WHEN from_phone = 1 OR from_artist = 1 THEN 3.0 WHEN from_star = 1 THEN 2.0 ELSE 1.0 END, 8)
+        * round(CASE WHEN time_dist IS NULL THEN 1.0 ELSE 1.0 / (1.0 + log10(time_dist + 1)) END, 8)
+        * round(coalesce(u.u, 0.5), 8), 8) AS score
+      FROM f LEFT JOIN u ON u.creatorid = f.friendid),
+n AS (SELECT *, round((score - avg(score) OVER ()) / stddev_samp(score) OVER (), 8) AS n_score FROM s)
+SELECT userid, friendid, CAST(row_number() OVER (PARTITION BY userid ORDER BY n_score DESC, friendid) AS INTEGER) AS pos,
+       score, n_score FROM n
+"""
+
+# One-day logarithmic interaction score, stated in SQL.
+INTERACTION_SCORE_LOG_SQL = """
+SELECT userid, friendid, cnt, 1 + log10(cnt + 1) AS score FROM (""" + follow_ranking.INTERACTION_WINDOWS_SQL + ")"

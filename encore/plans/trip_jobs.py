@@ -76,3 +76,38 @@ def fare_scoring_export(spark: SparkSession, data_dir: str, out_dir: str | None
     if out_dir:
         write_tsv(out, ["key", "prediction"], f"{out_dir}/fare_scores")
     return out
+
+
+_INGEST_SQL = """
+SELECT key, fare_amount, TRY_STRPTIME(pickup_datetime, '%Y-%m-%d %H:%M:%S UTC') AS pickup_datetime,
+       pickup_longitude, pickup_latitude, dropoff_longitude, dropoff_latitude, passenger_count
+FROM trips
+WHERE key IS NOT NULL AND fare_amount IS NOT NULL AND pickup_datetime IS NOT NULL AND pickup_datetime <> ''
+  AND pickup_longitude IS NOT NULL AND pickup_latitude IS NOT NULL AND dropoff_longitude IS NOT NULL
+  AND dropoff_latitude IS NOT NULL AND passenger_count IS NOT NULL
+  AND TRY_STRPTIME(pickup_datetime, '%Y-%m-%d %H:%M:%S UTC') IS NOT NULL
+"""
+
+# Complete, typed trips, stated in SQL.
+TRIP_INGEST_SQL = ("SELECT fare_amount, pickup_datetime, pickup_longitude, pickup_latitude, dropoff_longitude, "
+                   "dropoff_latitude, passenger_count FROM (" + _INGEST_SQL + ")")
+
+# Valid trips with distance and calendar features, stated in SQL.
+TRIP_FEATURES_SQL = """
+WITH t AS (SELECT *, CASE WHEN pickup_latitude = dropoff_latitude AND pickup_longitude = dropoff_longitude THEN 0.0
+    ELSE degrees(acos(greatest(-1.0, least(1.0,
+      sin(radians(pickup_latitude)) * sin(radians(dropoff_latitude))
+      + cos(radians(pickup_latitude)) * cos(radians(dropoff_latitude))
+        * cos(radians(pickup_longitude - dropoff_longitude)))))) * 60 * 1.1515 * 1.609344 END AS distance_km,
+    pickup_datetime - INTERVAL 5 HOUR AS local_time
+  FROM (""" + _INGEST_SQL + """)),
+v AS (SELECT *, CAST(local_time AS DATE) AS d, hour(local_time) AS h, dayofweek(local_time) + 1 AS dw FROM t
+      WHERE distance_km > 0 AND fare_amount >= 2.5 AND passenger_count > 0
+        AND pickup_longitude > -78 AND pickup_longitude < -70 AND dropoff_longitude > -78 AND dropoff_longitude < -70
+        AND pickup_latitude > 37 AND pickup_latitude < 45 AND dropoff_latitude > 37 AND dropoff_latitude < 45)
+SELECT key, fare_amount, passenger_count, distance_km, CAST(h % 12 AS INTEGER) AS hour_passed,
+  CASE WHEN h >= 12 THEN 1 ELSE 0 END AS am_pm, CAST(dw AS INTEGER) AS day_week,
+  CAST((dayofmonth(d) + dayofweek(date_trunc('month', d)) + 1 - 2) // 7 + 1 AS INTEGER) AS week_month,
+  CAST((dayofyear(d + CAST(7 - dw AS INTEGER)) - 1) // 7 + 1 AS INTEGER) AS week_year
+FROM v
+"""

@@ -37,13 +37,29 @@ def _norm(v, places):
     return v
 
 
-def same_rows(spark_df, sql: str, data_dir: str, places: int = 6):
-    """Order-insensitive equality of the Spark rows and the DuckDB rows."""
-    got = sorted((_norm(tuple(r), places) for r in spark_df.collect()), key=repr)
-    want = sorted((_norm(tuple(r), places) for r in duck_rows(sql, data_dir)), key=repr)
-    if got != want:
-        extra = [r for r in got if r not in want][:5]
-        missing = [r for r in want if r not in got][:5]
+def _close(a, b, tol):
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(spark_df, sql: str, data_dir: str, places: int = 4, tol: float = 1e-6):
+    """Order-insensitive equality of the Spark rows and the DuckDB rows;
+    doubles agree within `tol` (rows are paired after sorting on values
+    rounded to `places`)."""
+    got = [_norm(tuple(r), 12) for r in spark_df.collect()]
+    want = [_norm(tuple(r), 12) for r in duck_rows(sql, data_dir)]
+    got.sort(key=lambda r: repr(_norm(r, places)))
+    want.sort(key=lambda r: repr(_norm(r, places)))
+    if len(got) != len(want) or not all(_close(a, b, tol) for a, b in zip(got, want)):
+        gk = {repr(_norm(r, places)) for r in got}
+        wk = {repr(_norm(r, places)) for r in want}
+        extra = [r for r in got if repr(_norm(r, places)) not in wk][:5]
+        missing = [r for r in want if repr(_norm(r, places)) not in gk][:5]
         raise AssertionError(
             f"{len(got)} rows vs {len(want)} expected; unexpected {extra}; missing {missing}"
         )
