@@ -24,17 +24,27 @@ def rank_per_user(scores: DataFrame, order: list[Column], key: str = "userid", k
 def demote_seen_head(lists: DataFrame, seen: DataFrame, head: int = 2, min_len: int = 3,
                      item: str = "friendid") -> DataFrame:
     """In lists of `min_len` or more, entries among the first `head` that are in
-    `seen` (userid, item) move to the end; both groups keep their order."""
+    `seen` (userid, item) move to the end; both groups keep their order.
+
+    Only the head rows meet the seen pairs. Per user, the moved head
+    positions (at most `head`) and the list length are joined back, and
+    every position is shifted arithmetically, so no task ever holds a whole
+    list in a window.
+    """
     seen_pairs = seen.select("userid", item).distinct().withColumn("_seen", F.lit(True))
-    flagged = lists.join(seen_pairs, ["userid", item], "left")
-    w_all = Window.partitionBy("userid")
-    flagged = flagged.withColumn("_len", F.count(F.lit(1)).over(w_all)).withColumn(
-        "_moved",
-        (F.col("_len") >= min_len) & (F.col("pos") <= head) & F.coalesce(F.col("_seen"), F.lit(False)),
+    lens = lists.groupBy("userid").agg(F.count(F.lit(1)).alias("_len"))
+    heads = lists.where(F.col("pos") <= head).join(seen_pairs, ["userid", item]).join(lens, "userid").where(
+        F.col("_len") >= min_len)
+    moved = heads.groupBy("userid").agg(F.sort_array(F.collect_list("pos")).alias("_m"), F.first("_len").alias("_len"))
+    p = F.col("pos")
+    m = F.col("_m")
+    new_pos = (
+        F.when(m.isNull(), p)
+        .when(F.array_contains(m, p), F.col("_len") - F.size(m) + F.size(F.filter(m, lambda x: x <= p)))
+        .otherwise(p - F.size(F.filter(m, lambda x: x < p)))
     )
-    w = Window.partitionBy("userid").orderBy(F.col("_moved"), F.col("pos"))
     extra = [c for c in lists.columns if c not in ("userid", "pos", item)]
-    return flagged.withColumn("pos", F.row_number().over(w).cast("int")).select("userid", "pos", item, *extra)
+    return lists.join(moved, "userid", "left").select("userid", new_pos.cast("int").alias("pos"), item, *extra)
 
 
 def ctr_scores(counts: DataFrame, prior: float = 0.1) -> DataFrame:

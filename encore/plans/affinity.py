@@ -28,7 +28,8 @@ from encore.functions.lists import explode_entries
 from encore.functions.parse import MS_PER_DAY, before_colon, positive_int, trimmed_int, whole_days
 from encore.operators import catalog, engagement, graph, logs
 from encore.operators.interactions import daily_interactions, interaction_windows
-from encore.operators.ranking import demote_seen_head, rank_per_user
+from encore.functions.ranking import rank_within
+from encore.operators.ranking import demote_seen_head
 from encore.operators.scoring import PLACES, creator_recency, follow_age_decay, relation_weight, standardize
 from encore.plans.defaults import RUN_DAY, as_of_for, epoch_ms, epoch_s
 from encore.sources.sinks import (
@@ -148,8 +149,7 @@ def rule_scores(t: Tables, run_day: dt.date = RUN_DAY) -> DataFrame:
 def rule_affinity_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           run_day: dt.date = RUN_DAY) -> DataFrame:
     """Followed accounts ranked by the standardised rule-based affinity score."""
-    ranked = rank_per_user(rule_scores(Tables(spark, data_dir), run_day),
-                           [F.col("n_score").desc(), F.col("friendid")])
+    ranked = rank_within(rule_scores(Tables(spark, data_dir), run_day), "userid", "n_score", [F.col("friendid")])
     return ranked.select("userid", "friendid", "pos", "score", "n_score")
 
 
@@ -221,8 +221,7 @@ def affinity_model_rank(spark: SparkSession, data_dir: str, out_dir: str | None
     demote accounts already seen today from the head, and write gzip serving
     text."""
     t = Tables(spark, data_dir)
-    ranked = rank_per_user(model_scores(spark, data_dir, out_dir, run_day),
-                           [F.col("score").desc(), F.col("friendid")])
+    ranked = rank_within(model_scores(spark, data_dir, out_dir, run_day), "userid", "score", [F.col("friendid")])
     seen = logs.pair_click_counts(t.action_log).where(F.col("ds") == F.lit(run_day)).select("userid", "friendid")
     out = demote_seen_head(ranked.select("userid", "pos", "friendid", "score"), seen)
     if out_dir:
@@ -239,8 +238,7 @@ def blended_affinity_ranking(spark: SparkSession, data_dir: str, out_dir: str |
     prob = model_scores(spark, data_dir, out_dir, run_day).withColumnRenamed("score", "prob")
     blended = rule.join(prob, ["userid", "friendid"], "left").withColumn(
         "blend", F.col("n_score") + F.coalesce("prob", F.lit(0.0)))
-    return rank_per_user(blended, [F.col("blend").desc(), F.col("friendid")]).select(
-        "userid", "friendid", "pos", "blend")
+    return rank_within(blended, "userid", "blend", [F.col("friendid")]).select("userid", "friendid", "pos", "blend")
 
 
 # Per-edge feature table at run day 2026-11-30, stated in SQL.

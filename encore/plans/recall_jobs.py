@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.lists import owner_lists
+from encore.functions.ranking import rank_within
 from encore.operators import catalog, logs, recall
 from encore.plans import catalog_jobs, list_jobs, log_reports
 from encore.plans.defaults import RUN_DAY
@@ -156,9 +157,7 @@ def follow_training_sets(spark: SparkSession, data_dir: str, out_dir: str | None
         follows = follows.where(~F.col("friendid").isin(list(blocked)))
     pairs = follows.join(verified, "friendid", "left_semi").groupBy("userid", "friendid").agg(
         F.min("createtime").alias("first_ms"))
-    from encore.operators.ranking import rank_per_user
-
-    out = rank_per_user(pairs, [F.col("first_ms").asc_nulls_last(), F.col("friendid")], pos="seq_pos").select(
+    out = rank_within(pairs, "userid", "first_ms", [F.col("friendid")], descending=False, pos="seq_pos").select(
         "userid", "friendid", F.lit(1.0).alias("rating"), "seq_pos")
     if out_dir:
         write_tsv(out, ["userid", "friendid", "rating"], f"{out_dir}/ratings")

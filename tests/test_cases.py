@@ -224,3 +224,20 @@ def test_seeded_sample_ignores_partitioning(spark, parts):
     got = sorted(tuple(r) for r in ranking.seeded_sample(df, ["t"], ["e"], 10).collect())
     base = sorted(tuple(r) for r in ranking.seeded_sample(df.repartition(3), ["t"], ["e"], 10).collect())
     assert got == base and len(got) == 30
+
+
+@pytest.mark.parametrize("descending", [True, False])
+def test_rank_within_splits_hot_keys_exactly(spark, descending):
+    from pyspark.sql import Window
+
+    from encore.functions.ranking import rank_within
+
+    df = spark.range(0, 6000).select(
+        F.when(F.col("id") < 5000, F.lit(1)).otherwise(F.col("id") % 7 + 2).alias("u"),
+        F.when(F.col("id") % 11 == 0, F.lit(None)).otherwise((F.col("id") * 37) % 101).alias("s"),
+        F.col("id").alias("f"))
+    got = rank_within(df, "u", "s", [F.col("f")], descending=descending, hot_rows=500, buckets=8)
+    order = F.col("s").desc_nulls_last() if descending else F.col("s").asc_nulls_last()
+    want = df.withColumn("pos", F.row_number().over(Window.partitionBy("u").orderBy(order, "f")).cast("int"))
+    assert got.count() == 6000
+    assert got.select("u", "f", "pos").exceptAll(want.select("u", "f", "pos")).count() == 0
