@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import logs, reports
-from encore.operators.interactions import WINDOW_DAYS
 from encore.plans.defaults import RUN_DAY
 from encore.sources.sinks import write_snapshot
 from encore.sources.tables import Tables, read_trailing_days
