@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.lists import owner_lists
 from encore.functions.ranking import rank_within
+from encore.functions.serving import reasons_payload
 from encore.operators import catalog, logs, recall
 from encore.plans import catalog_jobs, list_jobs, log_reports
 from encore.plans.defaults import RUN_DAY
@@ -121,9 +122,7 @@ def creator_recall_merge(spark: SparkSession, data_dir: str, out_dir: str | None
     merged = recall.merge_recall(channels, t.follow_edges.where(F.col("friendid").isNotNull()))
     if out_dir:
         write_snapshot(merged, f"{out_dir}/recall_merged")
-        entries = merged.select("userid", "creatorid", F.concat(
-            F.col("creatorid").cast("string"), F.lit(":"), recall.reasons_text(F.col("reasons"))).alias("e"))
-        write_serving_text(pack(entries, "userid", "creatorid", F.col("e")), "userid", "payload",
+        write_serving_text(reasons_payload(merged), "userid", "payload",
                            f"{out_dir}/recall_text")
     return merged
 
