@@ -117,3 +117,16 @@ def positive_post_actions(action_log: DataFrame, actions=POSITIVE_ACTIONS) -> Da
     return action_log.where(prop("actionType").isin(list(actions)) & F.col("userid").isNotNull()).select(
         "userid", decimal_int(prop("id")).alias("eventid"), "ds"
     ).where(F.col("eventid").isNotNull()).distinct()
+
+
+def extract_log_fields(action_log: DataFrame, where: dict[str, str], fields: dict[str, str],
+                       actions: list[str] | None = None, keep=("userid", "ds")) -> DataFrame:
+    """Rows whose map entries equal the given values (and, optionally, whose
+    action is one of `actions`), with chosen map entries lifted to columns:
+    fields maps output column -> map key."""
+    cond = F.lit(True)
+    for k, v in where.items():
+        cond = cond & (prop(k) == v)
+    if actions is not None:
+        cond = cond & F.col("action").isin(actions)
+    return action_log.where(cond).select(*keep, *[prop(k).alias(name) for name, k in fields.items()])

@@ -74,3 +74,18 @@ def trip_features(trips: DataFrame) -> DataFrame:
         F.col("pickup_latitude"), F.col("pickup_longitude"), F.col("dropoff_latitude"), F.col("dropoff_longitude")))
     return valid(rows).select("key", "fare_amount", "passenger_count", "distance_km",
                               *calendar(F.col("pickup_datetime")))
+
+
+def ingest_text(lines: DataFrame, labelled: bool = True) -> DataFrame:
+    """Raw comma-separated trip lines (header first) -> typed rows with key.
+    Labelled files keep only lines of exactly eight non-empty fields; the
+    scoring file has no fare and seven fields."""
+    n = 8 if labelled else 7
+    parts = F.split(F.col("value"), ",")
+    rows = lines.where(~F.col("value").startswith("key,")).where(
+        (F.size(parts) == n) & (F.size(F.filter(parts, lambda x: F.length(F.trim(x)) == 0)) == 0))
+    names = (["key", "fare_amount"] if labelled else ["key"]) + FIELDS[1:]
+    types = {"key": "string", "pickup_datetime": "string", "passenger_count": "int"}
+    out = rows.select(*[parts[i].try_cast(types.get(c, "double")).alias(c) for i, c in enumerate(names)])
+    ts = F.try_to_timestamp(F.col("pickup_datetime"), F.lit("yyyy-MM-dd HH:mm:ss z"))
+    return out.withColumn("pickup_datetime", ts).where(F.col("pickup_datetime").isNotNull())

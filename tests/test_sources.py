@@ -65,3 +65,31 @@ def test_landing_and_reasons_round_trip(spark, out_dir):
     write_serving_text(text, "userid", "payload", os.path.join(out_dir, "r"), gzip=False)
     line = spark.read.text(os.path.join(out_dir, "r")).first()[0]
     assert line == "1\t7:100-s-v1&5-u-cf1"
+
+
+def test_trip_text_ingest(spark):
+    from encore.operators.trips import ingest_text
+
+    # Trip lines made up for the test, including broken ones on purpose.
+    lines = spark.createDataFrame([
+        ("key,fare_amount,pickup_datetime,pickup_longitude,pickup_latitude,dropoff_longitude,dropoff_latitude,passenger_count",),
+        ("k1,7.5,2024-01-07 18:30:00 UTC,-73.9,40.7,-73.95,40.75,1",),
+        ("k2,,2024-01-07 18:30:00 UTC,-73.9,40.7,-73.95,40.75,1",),
+        ("k3,7.5,2024-02-30 18:30:00 UTC,-73.9,40.7,-73.95,40.75,1",),
+        ("k4,7.5,2024-01-07 18:30:00 UTC,-73.9,40.7",),
+    ], "value string")
+    got = ingest_text(lines).collect()
+    assert [(r.key, r.fare_amount, r.passenger_count) for r in got] == [("k1", 7.5, 1)]
+
+
+def test_extract_log_fields(spark):
+    from encore.operators.logs import extract_log_fields
+
+    # Log rows made up for the test.
+    log = spark.createDataFrame([
+        (1, "impress", {"page": "addfollow", "resourceid": "5", "alg": "a"}, None),
+        (2, "click", {"page": "addfollow", "resourceid": "6"}, None),
+        (3, "impress", {"page": "home", "resourceid": "7"}, None),
+    ], "userid long, action string, props map<string,string>, ds date")
+    out = extract_log_fields(log, {"page": "addfollow"}, {"friendid": "resourceid", "alg": "alg"}, ["impress"])
+    assert [(r.userid, r.friendid, r.alg) for r in out.collect()] == [(1, "5", "a")]
