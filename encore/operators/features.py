@@ -153,3 +153,17 @@ def alg_family(alg: Column) -> tuple[Column, Column]:
 def post_type_code(name: Column) -> Column:
     m = F.create_map(*[x for k, v in POST_TYPE_CODES.items() for x in (F.lit(k), F.lit(v))])
     return m[name]
+
+
+def encode_one_hot(value: Column, vocab: list, other: bool = True) -> Column:
+    """Fixed-vocabulary one-hot: slot i for vocab[i]; with `other`, a final
+    slot for any other non-null value; null (or unknown without `other`) is
+    all zeros."""
+    slot = None
+    for i, v in enumerate(vocab):
+        slot = F.when(value == F.lit(v), F.lit(i)) if slot is None else slot.when(value == F.lit(v), F.lit(i))
+    if other:
+        slot = slot.when(value.isNotNull(), F.lit(len(vocab)))
+    size = len(vocab) + (1 if other else 0)
+    return F.transform(F.sequence(F.lit(0), F.lit(size - 1)),
+                       lambda i: F.when(i == slot, F.lit(1.0)).otherwise(F.lit(0.0)))

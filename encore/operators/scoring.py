@@ -41,3 +41,17 @@ def standardize(df: DataFrame, col: str, out: str = "n_score") -> DataFrame:
     return df.crossJoin(F.broadcast(stats)).withColumn(
         out, F.round((F.col(col) - F.col("_mean")) / F.col("_sd"), PLACES)
     ).drop("_mean", "_sd")
+
+
+def pair_engagement(engagers: DataFrame, posts: DataFrame) -> DataFrame:
+    """(userid, friendid, c_score): 1 + log10(n + 1) with n the user's
+    engagement count over all of the creator's posts; pairs without any are
+    absent (score 1.0 when joined with a default)."""
+    per_pair = engagers.join(posts.select("eventid", F.col("creatorid").alias("friendid")), "eventid").groupBy(
+        "userid", "friendid").agg(F.sum("n").alias("_n"))
+    return per_pair.select("userid", "friendid", (F.lit(1.0) + F.log10(F.col("_n") + F.lit(1))).alias("c_score"))
+
+
+# Score products: relation x age decay x creator recency (default), the
+# two-factor product, and the four-factor product with pair engagement.
+PRODUCTS = {"atu": ("a", "t", "u"), "at": ("a", "t"), "atcu": ("a", "t", "c", "u")}

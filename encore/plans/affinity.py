@@ -30,7 +30,9 @@ from encore.operators import catalog, engagement, graph, logs
 from encore.operators.interactions import daily_interactions, interaction_windows
 from encore.functions.ranking import rank_within
 from encore.operators.ranking import demote_seen_head
-from encore.operators.scoring import PLACES, creator_recency, follow_age_decay, relation_weight, standardize
+from encore.operators.scoring import (
+    PLACES, PRODUCTS, creator_recency, follow_age_decay, pair_engagement, relation_weight, standardize,
+)
 from encore.plans.defaults import RUN_DAY, as_of_for, epoch_ms, epoch_s
 from encore.sources.sinks import (
     load_pipeline_model, materialize, path_exists, save_model, write_serving_text, write_snapshot,
@@ -129,20 +131,29 @@ def interaction_score_log(spark: SparkSession, data_dir: str, out_dir: str | Non
     return w.select("userid", "friendid", "cnt", (F.lit(1.0) + F.log10(F.col("cnt") + F.lit(1))).alias("score"))
 
 
-def rule_scores(t: Tables, run_day: dt.date = RUN_DAY) -> DataFrame:
-    """(userid, friendid, score, n_score): relation weight x follow-age decay x
-    creator recency, each rounded, then standardised over all edges."""
+def rule_scores(t: Tables, run_day: dt.date = RUN_DAY, product: str = "atu") -> DataFrame:
+    """(userid, friendid, score, n_score): the rounded product of relation
+    weight, follow-age decay and creator recency (or another product of
+    PRODUCTS, adding pair engagement), standardised over all edges."""
     as_of_s = epoch_s(as_of_for(run_day))
     eng = t.post_engagement
-    recency = creator_recency(engagement.engaged_posts(engagement.post_engagers(eng, as_of_s), eng, as_of_s)).select(
-        F.col("creatorid").alias("friendid"), "u_score")
+    engagers = engagement.post_engagers(eng, as_of_s)
+    posts = engagement.engaged_posts(engagers, eng, as_of_s)
+    recency = creator_recency(posts).select(F.col("creatorid").alias("friendid"), "u_score")
     edges = edge_base(t, run_day, with_activity=False).withColumn("from_phone", F.coalesce("from_phone", F.lit(0)))
-    scored = edges.join(recency, "friendid", "left").select(
-        "userid", "friendid",
-        F.round(relation_weight(), PLACES).alias("a"),
-        F.round(follow_age_decay(), PLACES).alias("t"),
-        F.round(F.coalesce("u_score", F.lit(0.5)), PLACES).alias("u"),
-    ).select("userid", "friendid", F.round(F.col("a") * F.col("t") * F.col("u"), PLACES).alias("score"))
+    edges = edges.join(recency, "friendid", "left")
+    if "c" in PRODUCTS[product]:
+        edges = edges.join(pair_engagement(engagers, posts), ["userid", "friendid"], "left")
+    factors = {
+        "a": F.round(relation_weight(), PLACES),
+        "t": F.round(follow_age_decay(), PLACES),
+        "u": F.round(F.coalesce("u_score", F.lit(0.5)), PLACES),
+        "c": F.round(F.coalesce("c_score", F.lit(1.0)), PLACES) if "c" in PRODUCTS[product] else F.lit(1.0),
+    }
+    score = F.lit(1.0)
+    for f in PRODUCTS[product]:
+        score = score * factors[f]
+    scored = edges.select("userid", "friendid", F.round(score, PLACES).alias("score"))
     return standardize(scored, "score")
 
 

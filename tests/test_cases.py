@@ -241,3 +241,25 @@ def test_rank_within_splits_hot_keys_exactly(spark, descending):
     want = df.withColumn("pos", F.row_number().over(Window.partitionBy("u").orderBy(order, "f")).cast("int"))
     assert got.count() == 6000
     assert got.select("u", "f", "pos").exceptAll(want.select("u", "f", "pos")).count() == 0
+
+
+def test_pair_engagement_and_one_hot(spark):
+    engagers = spark.createDataFrame([(1, 5, 4), (2, 5, 5), (3, 6, 1)], "eventid long, userid long, n long")
+    posts = spark.createDataFrame([(1, 9), (2, 9), (3, 8)], "eventid long, creatorid long")
+    got = {(r.userid, r.friendid): round(r.c_score, 8) for r in scoring.pair_engagement(engagers, posts).collect()}
+    assert got == {(5, 9): 2.0, (6, 8): round(1 + math.log10(2), 8)}
+    df = spark.createDataFrame([(1,), (4,), (7,), (None,)], "x int")
+    assert [list(r[0]) for r in df.select(fx.encode_one_hot(F.col("x"), [1, 2, 3, 4])).collect()] == [
+        [1.0, 0.0, 0.0, 0.0, 0.0], [0.0, 0.0, 0.0, 1.0, 0.0], [0.0, 0.0, 0.0, 0.0, 1.0], [0.0] * 5]
+
+
+def test_splits_are_disjoint(spark):
+    from encore.operators import sampling
+
+    df = spark.range(0, 2000).select(F.col("id").alias("userid"), F.date_add(F.lit("2024-05-20"), (F.col("id") % 10).cast("int")).alias("d"))
+    for out in (sampling.split_by_user(df), sampling.split_by_day_of_year(df, "d", range(147, 153)),
+                sampling.split_by_fraction(df, ["userid"])):
+        rows = out.collect()
+        assert {r.split for r in rows} == {"train", "test"} and len(rows) == 2000
+    frac = sampling.split_by_fraction(df, ["userid"]).where("split = 'train'").count() / 2000
+    assert abs(frac - 0.8) < 0.05
