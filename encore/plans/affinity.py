@@ -131,17 +131,22 @@ def interaction_score_log(spark: SparkSession, data_dir: str, out_dir: str | Non
     return w.select("userid", "friendid", "cnt", (F.lit(1.0) + F.log10(F.col("cnt") + F.lit(1))).alias("score"))
 
 
-def rule_scores(t: Tables, run_day: dt.date = RUN_DAY, product: str = "atu") -> DataFrame:
+def rule_scores(t: Tables, run_day: dt.date = RUN_DAY, product: str = "atu",
+                edges: DataFrame | None = None) -> DataFrame:
     """(userid, friendid, score, n_score): the rounded product of relation
     weight, follow-age decay and creator recency (or another product of
-    PRODUCTS, adding pair engagement), standardised over all edges."""
+    PRODUCTS, adding pair engagement), standardised over all edges. `edges`
+    may be the full edge feature table when a caller also scores it with the
+    model, so both branches share one computation of it."""
     as_of_s = epoch_s(as_of_for(run_day))
     eng = t.post_engagement
     engagers = engagement.post_engagers(eng, as_of_s)
     posts = engagement.engaged_posts(engagers, eng, as_of_s)
     recency = creator_recency(posts).select(F.col("creatorid").alias("friendid"), "u_score")
-    edges = edge_base(t, run_day, with_activity=False).withColumn("from_phone", F.coalesce("from_phone", F.lit(0)))
-    edges = edges.join(recency, "friendid", "left")
+    if edges is None:
+        edges = edge_base(t, run_day, with_activity=False)
+    edges = edges.select("userid", "friendid", "time_dist", F.coalesce("from_phone", F.lit(0)).alias("from_phone"),
+                         "from_artist", "from_star").join(recency, "friendid", "left")
     if "c" in PRODUCTS[product]:
         edges = edges.join(pair_engagement(engagers, posts), ["userid", "friendid"], "left")
     factors = {
@@ -220,9 +225,10 @@ def _affinity_model(spark: SparkSession, data_dir: str, out_dir: str | None, run
     return load_pipeline_model(f"{home}/model")
 
 
-def model_scores(spark: SparkSession, data_dir: str, out_dir: str | None, run_day: dt.date) -> DataFrame:
+def model_scores(spark: SparkSession, data_dir: str, out_dir: str | None, run_day: dt.date,
+                 feats: DataFrame | None = None) -> DataFrame:
     model = _affinity_model(spark, data_dir, out_dir, run_day)
-    feats = _model_ready(edge_features(Tables(spark, data_dir), run_day))
+    feats = _model_ready(edge_features(Tables(spark, data_dir), run_day) if feats is None else feats)
     return model.transform(feats).select("userid", "friendid", vector_to_array("probability")[1].alias("score"))
 
 
@@ -245,8 +251,10 @@ def blended_affinity_ranking(spark: SparkSession, data_dir: str, out_dir: str |
                              run_day: dt.date = RUN_DAY) -> DataFrame:
     """Rule n_score plus the model probability where the pair has one, ranked
     per user."""
-    rule = rule_scores(Tables(spark, data_dir), run_day)
-    prob = model_scores(spark, data_dir, out_dir, run_day).withColumnRenamed("score", "prob")
+    t = Tables(spark, data_dir)
+    feats = edge_features(t, run_day)
+    rule = rule_scores(t, run_day, edges=feats)
+    prob = model_scores(spark, data_dir, out_dir, run_day, feats).withColumnRenamed("score", "prob")
     blended = rule.join(prob, ["userid", "friendid"], "left").withColumn(
         "blend", F.col("n_score") + F.coalesce("prob", F.lit(0.0)))
     return rank_within(blended, "userid", "blend", [F.col("friendid")]).select("userid", "friendid", "pos", "blend")
