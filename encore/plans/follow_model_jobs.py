@@ -90,3 +90,25 @@ def als_follow_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
         if out.limit(1).count() else None
     write_report(spark, {"rmse": rmse}, f"{home}/report")
     return out
+
+
+def _candidate_labels_sql() -> str:
+    from encore.plans import catalog_jobs, log_reports
+
+    return """
+WITH f AS (SELECT userid, TRY_CAST(puid AS BIGINT) AS puid, dislike, impress, click_photo, follow
+           FROM (""" + log_reports.CARD_FEEDBACK_SQL + """)
+           WHERE regexp_full_match(puid, '[0-9]+') AND TRY_CAST(puid AS BIGINT) IS NOT NULL),
+s AS (SELECT userid, puid, sum(dislike) AS dislike, sum(impress) AS impress, sum(click_photo) AS click_photo,
+             sum(follow) AS follow FROM f GROUP BY ALL),
+l AS (SELECT *, CASE WHEN follow > 0 OR click_photo > 0 THEN 1 ELSE 0 END AS label FROM s),
+q AS (SELECT DISTINCT userid, friendid AS puid FROM (""" + catalog_jobs.SEARCHED_CREATORS_SQL + """))
+SELECT l.userid, l.puid, dislike, impress, click_photo, follow,
+       CASE WHEN q.userid IS NULL THEN 0 ELSE 1 END AS from_search, label
+FROM l LEFT JOIN q ON q.userid = l.userid AND q.puid = l.puid
+WHERE label = 1 OR ((l.userid % 23) + 23) % 23 = 1
+"""
+
+
+# Follow-candidate labels with search evidence, stated in SQL.
+FOLLOW_CANDIDATE_LABELS_SQL = _candidate_labels_sql()
