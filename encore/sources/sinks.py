@@ -72,20 +72,30 @@ def load_pipeline_model(path: str):
     return PipelineModel.load(path)
 
 
+def _listing(spark: SparkSession, path: str):
+    """First file under a path (or the path itself when it is a file), via
+    the file-listing reader; None when nothing exists there."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        row = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select(
+            "path").limit(1).first()
+    except AnalysisException:
+        return None
+    return "" if row is None else row.path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the session's file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return _listing(spark, path) is not None
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
-
+    """Whether a path is a folder (holding files) rather than a single file."""
+    first = _listing(spark, path)
+    if first is None:
+        return False
+    return first == "" or first.rstrip("/").split("/")[-1] != path.rstrip("/").split("/")[-1]
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write a frame that several actions will read (a training set, say) to
