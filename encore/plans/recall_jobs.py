@@ -220,3 +220,22 @@ WITH p AS (SELECT userid, friendid, min(createtime) AS t FROM follow_edges
 SELECT userid, friendid, 1.0 AS rating,
        CAST(row_number() OVER (PARTITION BY userid ORDER BY t ASC NULLS LAST, friendid) AS INTEGER) AS seq_pos FROM p
 """
+
+# Merged creator recall with every reason per pair, stated in SQL.
+CREATOR_RECALL_MERGE_SQL = """
+WITH c AS (SELECT * FROM (""" + SONG_RECALL_SQL + """) UNION ALL SELECT * FROM (""" + FOLLOW_RECALL_SQL + """))
+SELECT userid, creatorid,
+       list({'reasonid': reasonid, 'rtype': rtype, 'alg': alg} ORDER BY rtype, reasonid, alg) AS reasons
+FROM c WHERE NOT EXISTS (SELECT 1 FROM follow_edges f WHERE f.userid = c.userid AND f.friendid = c.creatorid)
+GROUP BY userid, creatorid
+"""
+
+# First 50 unseen posts of the follow-recall creators, stated in SQL.
+RECALL_POST_FEED_SQL = """
+WITH pairs AS (SELECT DISTINCT userid, creatorid FROM (""" + FOLLOW_RECALL_SQL + """)),
+seen AS (SELECT DISTINCT user_id AS userid, evt_id AS eventid FROM feed_log WHERE action = 'eventimpress'),
+c AS (SELECT p.userid, po.eventId AS eventid, po.createTime AS t FROM pairs p JOIN post_pool po ON po.creatorId = p.creatorid
+      WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.userid = p.userid AND s.eventid = po.eventId))
+SELECT userid, CAST(pos AS INTEGER) AS pos, eventid FROM (
+  SELECT *, row_number() OVER (PARTITION BY userid ORDER BY t DESC, eventid DESC) AS pos FROM c) WHERE pos <= 50
+"""
