@@ -138,3 +138,6 @@ SELECT DISTINCT ON (direction, userid, friendid) * FROM (
   SELECT 'follow_not_sub', f.userid, f.friendid, acc.artistid
   FROM fol f JOIN acc USING (friendid) ANTI JOIN subs ON subs.userid = f.userid AND subs.artistid = acc.artistid)
 """
+
+# Artist accounts with id and name, stated in SQL.
+ARTIST_ACCOUNTS_SQL = "SELECT userid, artistid, artistname FROM artists WHERE artistid IS NOT NULL"

@@ -291,3 +291,14 @@ SELECT alg, family, [6, -1, 5, 11, 4, -12, -2, 2, -10, NULL][family + 1] AS code
        list_transform(range(10), lambda i: CASE WHEN i = family THEN 1.0 ELSE 0.0 END) AS vector
 FROM f
 """
+
+# Fifteen-column item layout, all text, stated in SQL.
+POST_ATTRIBUTE_TABLE_SQL = """
+SELECT coalesce(CAST(eventId AS VARCHAR), '') AS eventId, 'event' AS vType,
+  coalesce(CAST(creatorId AS VARCHAR), '') AS creatorId, coalesce(artistIdsForRec, '') AS artistIds,
+  coalesce(songIdsForRec, '') AS videoBgmIds, '0' AS bgmIds, '0' AS userTagIds, '0' AS auditTagIds,
+  coalesce(eventCategory, '') AS category, '0' AS isControversial, '0' AS rawPrediction,
+  '0' AS rawPrediction4newUser, coalesce(CAST(isMusicEvent AS VARCHAR), '') AS isMusicVideo,
+  '0' AS downgradeScore, '0' AS poolStatsScore
+FROM post_pool
+"""
