@@ -80,8 +80,14 @@ def uv_ctr_report(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def uv_ctr_report_approx(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """User-level click-through over the whole log span with approximate
-    distinct counts (exact for small groups)."""
-    return reports.uv_ctr_report_approx(logs.pair_click_counts(Tables(spark, data_dir).action_log))
+    distinct counts (exact for small groups). With out_dir, the daily
+    sketches are stored one partition per day and the report unions them."""
+    counts = logs.pair_click_counts(Tables(spark, data_dir).action_log)
+    if out_dir:
+        write_snapshot(reports.daily_user_sketches(counts), f"{out_dir}/user_sketches", ["ds"])
+        sketches = spark.read.parquet(f"{out_dir}/user_sketches")
+        return reports.uv_ctr_report_approx(counts, sketches=sketches)
+    return reports.uv_ctr_report_approx(counts)
 
 
 def page_funnel(spark: SparkSession, data_dir: str, out_dir: str | None = None,
