@@ -294,8 +294,9 @@ LEFT JOIN w ON w.userid = e.userid AND w.friendid = e.friendid
 """
 
 # Flag coverage of the edge table, stated in SQL.
-FLAG_COVERAGE_SQL = ("SELECT count(*) AS total, sum(from_phone) AS from_phone, sum(from_search) AS from_search, "
-                     "sum(from_song) AS from_song, sum(from_artist) AS from_artist, sum(from_star) AS from_star "
+FLAG_COVERAGE_SQL = ("SELECT count(*) AS total, " + ", ".join(
+    f"CAST(sum({c}) AS BIGINT) AS {c}" for c in ["from_phone", "from_search", "from_song", "from_artist", "from_star"])
+                     + " "
                      "FROM (" + AFFINITY_EDGE_FEATURES_SQL + ")")
 
 # Rule-based affinity ranking, stated in SQL.

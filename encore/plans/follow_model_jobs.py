@@ -99,8 +99,9 @@ def _candidate_labels_sql() -> str:
 WITH f AS (SELECT userid, TRY_CAST(puid AS BIGINT) AS puid, dislike, impress, click_photo, follow
            FROM (""" + log_reports.CARD_FEEDBACK_SQL + """)
            WHERE regexp_full_match(puid, '[0-9]+') AND TRY_CAST(puid AS BIGINT) IS NOT NULL),
-s AS (SELECT userid, puid, sum(dislike) AS dislike, sum(impress) AS impress, sum(click_photo) AS click_photo,
-             sum(follow) AS follow FROM f GROUP BY ALL),
+s AS (SELECT userid, puid, CAST(sum(dislike) AS BIGINT) AS dislike, CAST(sum(impress) AS BIGINT) AS impress,
+             CAST(sum(click_photo) AS BIGINT) AS click_photo, CAST(sum(follow) AS BIGINT) AS follow
+      FROM f GROUP BY ALL),
 l AS (SELECT *, CASE WHEN follow > 0 OR click_photo > 0 THEN 1 ELSE 0 END AS label FROM s),
 q AS (SELECT DISTINCT userid, friendid AS puid FROM (""" + catalog_jobs.SEARCHED_CREATORS_SQL + """))
 SELECT l.userid, l.puid, dislike, impress, click_photo, follow,

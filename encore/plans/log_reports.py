@@ -196,7 +196,7 @@ WHERE action = 'impress' AND props['page'] = 'addfollow' AND regexp_full_match(p
 
 # Daily feed dwell seconds, stated in SQL.
 DAILY_DWELL_SQL = """
-SELECT userid, ds, sum(TRY_CAST(props['time'] AS BIGINT)) AS duration
+SELECT userid, ds, CAST(sum(TRY_CAST(props['time'] AS BIGINT)) AS BIGINT) AS duration
 FROM action_log
 WHERE action = 'view' AND props['type'] = 'end' AND props['id'] IN ('NMFriendsViewController', 'tracktimeline')
   AND userid IS NOT NULL AND regexp_full_match(props['time'], '[0-9]+')
@@ -215,8 +215,9 @@ s AS (
     sum(duration) FILTER (WHERE ds >= DATE '2026-11-16') AS dur15,
     sum(duration) AS dur30
   FROM d WHERE ds BETWEEN DATE '2026-11-01' AND DATE '2026-11-30' GROUP BY userid)
-SELECT userid, coalesce(dur1, 0) AS dur1, coalesce(dur4, 0) AS dur4, coalesce(dur7, 0) AS dur7,
-       coalesce(dur15, 0) AS dur15, dur30, avg(dur30) OVER () AS avg_30
+SELECT userid, CAST(coalesce(dur1, 0) AS BIGINT) AS dur1, CAST(coalesce(dur4, 0) AS BIGINT) AS dur4,
+       CAST(coalesce(dur7, 0) AS BIGINT) AS dur7, CAST(coalesce(dur15, 0) AS BIGINT) AS dur15,
+       CAST(dur30 AS BIGINT) AS dur30, CAST(avg(dur30) OVER () AS DOUBLE) AS avg_30
 FROM s
 """
 
@@ -225,11 +226,11 @@ _RUN_DAY_COUNTS = "SELECT * FROM (" + PAIR_CLICK_COUNTS_SQL + ") WHERE ds = DATE
 # Run-day avatar click-through per alg and overall, stated in SQL.
 CTR_REPORT_SQL = """
 WITH c AS (""" + _RUN_DAY_COUNTS + """)
-SELECT alg, sum(impress) AS imp, sum(click) AS clk,
+SELECT alg, CAST(sum(impress) AS BIGINT) AS imp, CAST(sum(click) AS BIGINT) AS clk,
        CASE WHEN sum(impress) = 0 THEN NULL ELSE sum(click) / sum(impress) END AS ctr
 FROM c GROUP BY alg
 UNION ALL
-SELECT NULL, sum(impress), sum(click), CASE WHEN sum(impress) = 0 THEN NULL ELSE sum(click) / sum(impress) END
+SELECT NULL, CAST(sum(impress) AS BIGINT), CAST(sum(click) AS BIGINT), CASE WHEN sum(impress) = 0 THEN NULL ELSE sum(click) / sum(impress) END
 FROM c HAVING count(*) > 0
 """
 

@@ -239,9 +239,8 @@ SELECT * FROM (VALUES
 def _mag_sql(c: str) -> str:
     x = f"coalesce({c}, 0)"
     slot = f"CASE WHEN {x} = 0 THEN 0 WHEN {x} BETWEEN 1 AND 99999 THEN length(CAST({x} AS VARCHAR)) - 1 ELSE 4 END"
-    return f"[CASE WHEN {slot} = 0 THEN 1.0 ELSE 0.0 END, CASE WHEN {slot} = 1 THEN 1.0 ELSE 0.0 END, " \
-           f"CASE WHEN {slot} = 2 THEN 1.0 ELSE 0.0 END, CASE WHEN {slot} = 3 THEN 1.0 ELSE 0.0 END, " \
-           f"CASE WHEN {slot} = 4 THEN 1.0 ELSE 0.0 END]"
+    return "[" + ", ".join(f"CASE WHEN {slot} = {i} THEN CAST(1 AS DOUBLE) ELSE CAST(0 AS DOUBLE) END"
+                           for i in range(5)) + "]"
 
 
 # Smoothed rates and magnitude one-hots, stated in SQL.
@@ -288,7 +287,8 @@ f AS (SELECT alg, CASE
   WHEN contains(lower(alg), 'artist') THEN 6 WHEN starts_with(alg, 'playaction') THEN 7
   WHEN alg = 'userEvent' THEN 8 ELSE 9 END AS family FROM a)
 SELECT alg, family, [6, -1, 5, 11, 4, -12, -2, 2, -10, NULL][family + 1] AS code,
-       list_transform(range(10), lambda i: CASE WHEN i = family THEN 1.0 ELSE 0.0 END) AS vector
+       list_transform(range(10), lambda i: CASE WHEN i = family THEN CAST(1 AS DOUBLE) ELSE CAST(0 AS DOUBLE) END)
+         AS vector
 FROM f
 """
 

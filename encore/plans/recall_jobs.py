@@ -217,7 +217,7 @@ WHERE nb.friendid <> vf.userid
 FOLLOW_TRAINING_SETS_SQL = """
 WITH p AS (SELECT userid, friendid, min(createtime) AS t FROM follow_edges
            WHERE friendid IN (SELECT userid FROM accounts WHERE verified) GROUP BY ALL)
-SELECT userid, friendid, 1.0 AS rating,
+SELECT userid, friendid, CAST(1.0 AS DOUBLE) AS rating,
        CAST(row_number() OVER (PARTITION BY userid ORDER BY t ASC NULLS LAST, friendid) AS INTEGER) AS seq_pos FROM p
 """
 
