@@ -92,3 +92,19 @@ def test_extract_log_fields(spark):
     ], "userid long, action string, props map<string,string>, ds date")
     out = extract_log_fields(log, {"page": "addfollow"}, {"friendid": "resourceid", "alg": "alg"}, ["impress"])
     assert [(r.userid, r.friendid, r.alg) for r in out.collect()] == [(1, "5", "a")]
+
+
+def test_day_window_readers(spark):
+    import datetime as dt
+
+    from encore.sources.tables import read_day_offsets, read_snapshot, read_trailing_days
+
+    d = dt.date(2026, 11, 30)
+    df = spark.createDataFrame([(d - dt.timedelta(days=i), "impress" if i % 2 else "click") for i in range(-1, 10)],
+                               "ds date, action string")
+    trailing = sorted(r.ds for r in read_trailing_days(df, d, 4).collect())
+    assert trailing == [d - dt.timedelta(days=i) for i in (3, 2, 1, 0)]
+    offsets = sorted(r.ds for r in read_day_offsets(df, d, [-1, -3, -5, -7]).collect())
+    assert offsets == [d - dt.timedelta(days=i) for i in (7, 5, 3, 1)]
+    one = read_snapshot(df, d - dt.timedelta(days=1), action="impress").collect()
+    assert [(r.ds, r.action) for r in one] == [(d - dt.timedelta(days=1), "impress")]
