@@ -263,3 +263,25 @@ def test_splits_are_disjoint(spark):
         assert {r.split for r in rows} == {"train", "test"} and len(rows) == 2000
     frac = sampling.split_by_fraction(df, ["userid"]).where("split = 'train'").count() / 2000
     assert abs(frac - 0.8) < 0.05
+
+
+def test_editorial_blocks_and_matches(spark):
+    from encore.operators import editorial
+
+    # Dump rows made up for the test, one with broken JSON and one of another type.
+    dump = spark.createDataFrame([
+        (1, 8, '{"resourceId":300,"resourceType":24}', "[11,12]", "[900]"),
+        (2, 8, '{"resourceType":24}', "[]", "[901]"),
+        (3, 5, '{"resourceId":301,"resourceType":24}', "[13]", "[902]"),
+        (4, 8, '{"resourceId":', "[14]", "[903]"),
+    ], "id long, blockType int, content string, songIds string, artistIds string")
+    blocks = sorted(tuple(r) for r in editorial.editorial_blocks(dump).collect())
+    assert blocks == [(1, 8, 300, 11, 900), (1, 8, 300, 12, 900), (2, 8, 0, None, 901)]
+    posts = spark.createDataFrame([(50, 300, 1), (51, 7, 901), (52, 7, 1)],
+                                  "eventId long, resourceId long, artistId long")
+    matches = sorted(tuple(r) for r in editorial.match_posts(posts, editorial.editorial_blocks(dump)).collect())
+    assert matches == [(50, 1, 8), (51, 2, 8)]
+    ranked = spark.createDataFrame([(7, 50), (7, 51), (7, 52), (8, 52)], "userid long, eventid long")
+    recs = sorted(tuple(r) for r in editorial.editorial_recs(ranked, editorial.match_posts(
+        posts, editorial.editorial_blocks(dump))).collect())
+    assert recs == [(7, 1, 8, 1.0), (7, 2, 8, 1.0)]
