@@ -108,3 +108,16 @@ def test_day_window_readers(spark):
     assert offsets == [d - dt.timedelta(days=i) for i in (7, 5, 3, 1)]
     one = read_snapshot(df, d - dt.timedelta(days=1), action="impress").collect()
     assert [(r.ds, r.action) for r in one] == [(d - dt.timedelta(days=1), "impress")]
+
+
+def test_materialize_and_job_folders(spark, out_dir):
+    from encore.sources.sinks import materialize, path_exists
+    from encore.sources.workspace import job_dir
+
+    df = spark.range(0, 50).withColumnRenamed("id", "k")
+    back = materialize(df, os.path.join(out_dir, "m"))
+    assert sorted(r.k for r in back.collect()) == list(range(50))
+    assert path_exists(spark, os.path.join(out_dir, "m")) and not path_exists(spark, os.path.join(out_dir, "none"))
+    assert job_dir(spark, "j", "/data/a", out_dir) == out_dir.rstrip("/")
+    a, b = job_dir(spark, "j", "/data/a"), job_dir(spark, "j", "/data/b")
+    assert a != b and a.endswith("/j") and job_dir(spark, "j", "/data/a/") == a
