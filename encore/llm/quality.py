@@ -7,8 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WHITE_SPACE = " \t\n\x0b\f\r"
-SYMBOLS = "#*$%&|<>"
+WHITE_SPACE = r"[\x20\x09-\x0D]+"
+WORD_CHARACTER = r"[^\x20\x09-\x0D]"
+SYMBOLS = r"[#*$%&|<>]"
 STOP_WORDS = (
     "the", "of", "and", "to", "a", "in", "is", "it", "that", "was", "for", "with",
     "le", "la", "les", "de", "des", "et", "un", "une", "que", "est", "pour", "dans",
@@ -32,31 +33,30 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 def repeated_window_words(words: Column, width: int = 3) -> Column:
     """How many words lie in windows of `width` words that the same array holds twice or more.
 
-    A window becomes one long: its hash in the high part and its place in the
-    low part. Equal windows are neighbours once these are sorted. The hash
-    keeps 63 bits less those that count the words (53 bits for a thousand words).
+    Windows are compared by hash. Most texts repeat none and need no more than a
+    count of distinct ones. For the others, a window becomes one long: its hash in
+    the high part and its place in the low part, so that equal windows are
+    neighbours once these are sorted. The hash keeps 63 bits less those that
+    count the words (53 bits for a thousand words).
     """
     def of(words: Column) -> Column:
-        n = F.size(words).cast("long")
+        hashes = F.transform(words, lambda w, i: F.coalesce(F.xxhash64(w, *(F.get(words, i + k) for k in range(1, width))), F.lit(0).cast("long")))
+        return _let(F.slice(hashes, 1, F.greatest(F.size(words) - width + 1, F.lit(0))), count)
 
-        def spot(i: Column) -> Column:
-            window = F.xxhash64(*(words[(i + k).cast("int")] for k in range(width)))
-            return F.coalesce(F.pmod(window, F.call_function("div", F.lit((1 << 63) - 1), n) - 1) * n + i, F.lit(0).cast("long"))
+    def count(hashes: Column) -> Column:
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(locate(hashes, F.size(hashes).cast("long")))
 
-        def count(spots: Column) -> Column:
-            def group(i: Column) -> Column:
-                return F.call_function("div", F.get(spots, i), n)
-            twice = F.filter(spots, lambda s, i: (group(i - 1) == group(i)) | (group(i + 1) == group(i)))
-            places = F.transform(twice, lambda s: s % n)
-            return F.size(F.array_distinct(F.flatten(F.transform(places, lambda p: F.array(*(p + k for k in range(width)))))))
-
-        spots = F.sort_array(F.transform(F.sequence(F.lit(0).cast("long"), n - width), spot))
-        return F.when(n < width, 0).otherwise(_let(spots, count))
-    return _let(words, of).cast("long")
+    def locate(hashes: Column, n: Column) -> Column:
+        room = F.call_function("div", F.lit((1 << 63) - 1), n) - 1
+        spots = F.transform(hashes, lambda h, i: F.coalesce(F.pmod(h, room) * n + i, F.lit(0).cast("long")))
+        return _let(F.sort_array(spots), lambda spots: covered(spots, n))
 
+    def covered(spots: Column, n: Column) -> Column:
+        groups = F.transform(spots, lambda s: F.call_function("div", s, n))
+        twice = _let(groups, lambda g: F.filter(spots, lambda s, i: (F.get(g, i - 1) == F.get(g, i)) | (F.get(g, i + 1) == F.get(g, i))))
+        return F.size(F.array_distinct(F.flatten(F.transform(twice, lambda s: F.array(*(s % n + k for k in range(width)))))))
 
-def _characters(text: Column, among: str) -> Column:
-    return (F.length(text) - F.length(F.translate(text, among, ""))).cast("long")
+    return _let(words, of).cast("long")
 
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50,
@@ -69,19 +69,18 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     to lie between its bounds. A null text counts as empty and is not kept.
     """
     text = F.coalesce(text_col, F.lit(""))
-    spaced = F.translate(text, WHITE_SPACE[1:], " " * (len(WHITE_SPACE) - 1))
-    lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, WHITE_SPACE, "")) > 0)
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_CHARACTER))
     measured = (
-        docs.select(F.col(id_col), text.alias("text"), F.array_remove(F.split(spaced, " "), "").alias("words"), lines.alias("lines"))
+        docs.select(F.col(id_col), text.alias("text"), F.array_remove(F.split(text, WHITE_SPACE), "").alias("words"), lines.alias("lines"))
         .select(
             id_col,
             F.size("words").cast("long").alias("n_words"),
-            (F.length("text") - _characters(F.col("text"), WHITE_SPACE)).cast("long").alias("word_chars"),
-            _characters(F.col("text"), SYMBOLS).alias("n_symbols"),
+            F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+            F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
             repeated_window_words(F.col("words")).alias("n_repeat_words"),
             F.size("lines").cast("long").alias("n_lines"),
-            F.size(F.filter("words", lambda w: F.lower(w).isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
+            F.size(F.filter("words", lambda w: w.isin(*STOP_WORDS, *map(str.capitalize, STOP_WORDS)))).cast("long").alias("n_stop_words"),
         ))
     words = F.greatest("n_words", F.lit(1))
     ratios = {
