@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 
 from encore.llm import arrays
 
-GRAM = 24
 #: Bytes that one suffix sort takes at least before it runs.
 SORT_BYTES = 1 << 20
 #: Different segments of one anchor that are sorted together; anchors with more go start by start.
@@ -43,7 +42,7 @@ SEGMENT = "row_key long, start long, n long, anchor long, content long"
 
 def text_segments(data: np.ndarray, offsets: np.ndarray, min_len: int) -> tuple[np.ndarray, ...]:
     """Segments of all rows: row, first start, number of starts, anchor hash, content hash."""
-    gram = min(GRAM, min_len)
+    gram = max(1, min_len // 3)  # longer ones are seldom shared by chance, shorter ones give fewer segments
     none = np.zeros(0, np.int64)
     if len(data) < min_len:
         return none, none, none, none.astype(np.uint64), none.astype(np.uint64)
