@@ -9,6 +9,7 @@ stores its sets in a prefix tree and looks for links in it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +24,9 @@ from encore.llm.components import components
 SLOTS = 1 << 20
 CHUNK = 1 << 14
 #: Sets in one prefix tree; a larger bundle is split into blocks, and each pair of blocks meets once.
-BUNDLE_SETS = 4_000
+BUNDLE_SETS = 1_000
+#: Bytes of each hash that sets carry along: two unrelated sets of 10,000 n-grams share one by chance once in three million pairs.
+GRAM_BYTES = 6
 WORD_TABLE = arrays.byte_table(arrays.WHITE_SPACE)
 
 
@@ -102,7 +105,7 @@ def _sets(n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in arrays.slices(batch, "text"):
-                sets = [s.tobytes() for s in shingle_sets(part.column("text"), n)]
+                sets = [s.view(np.uint8).reshape(-1, 8)[:, -GRAM_BYTES:].tobytes() for s in shingle_sets(part.column("text"), n)]
                 yield pa.RecordBatch.from_arrays([part.column("whole"), part.column("bundles"), pa.array(sets, pa.binary())], names=["whole", "bundles", "grams"])
     return run
 
@@ -124,7 +127,6 @@ class PrefixTree:
         self.paths = [paths[i] for i in self.order]
         self.sizes = np.array([len(p) for p in self.paths])
         self.width = len(members)
-        self.root = self._fork(0, len(self.paths), 0)
 
     def _shared(self, a: int, b: int) -> int:
         x, y = self.paths[a], self.paths[b]
@@ -132,57 +134,77 @@ class PrefixTree:
         parted = np.flatnonzero(x[:k] != y[:k])
         return int(parted[0]) if len(parted) else k
 
-    def _fork(self, low: int, high: int, depth: int) -> list[tuple]:
-        """Nodes (first set, end, from depth, to depth, smallest, largest size, children) for the sets low to high."""
-        nodes, todo = [], [(low, high, depth, None)]
-        while todo:
-            a, b, depth, into = todo.pop()
-            into = nodes if into is None else into
+    def _fork(self) -> tuple[list[tuple], list[tuple[int, int]]]:
+        """Nodes (first set, end, from depth, to depth, smallest, largest size) and the span of each one's children.
+
+        The children of a node follow one another. Node 0 is the root.
+        """
+        nodes, children, done = [(0, len(self.paths), 0, 0, 1, self.width)], [], 0
+        while done < len(nodes):
+            a, b, _, depth, _, _ = nodes[done]
+            done, below = done + 1, len(nodes)
+            if b - a == 1 and len(self.paths[a]) == depth:
+                children.append((below, below))
+                continue
             while a < b and len(self.paths[a]) == depth:  # a set that ends here
-                into.append((a, a + 1, depth, depth, depth, depth, []))
+                nodes.append((a, a + 1, depth, depth, depth, depth))
                 a += 1
-            if a == b:
-                continue
             heads = np.array([self.paths[i][depth] for i in range(a, b)])
-            cuts = [0, *(np.flatnonzero(heads[1:] != heads[:-1]) + 1), b - a]
+            cuts = [0, *(np.flatnonzero(heads[1:] != heads[:-1]) + 1), b - a] if a < b else []
             for x, y in zip(cuts, cuts[1:]):
-                first, end, below = a + x, a + y, []
-                to = self._shared(first, end - 1)
-                sizes = self.sizes[first:end]
-                into.append((first, end, depth, to, int(sizes.min()), int(sizes.max()), below))
-                if end - first > 1:
-                    todo.append((first, end, to, below))
-        return nodes
+                sizes = self.sizes[a + x : a + y]
+                nodes.append((a + x, a + y, depth, self._shared(a + x, a + y - 1), int(sizes.min()), int(sizes.max())))
+            children.append((below, len(nodes)))
+        return nodes, children
 
     def links(self, percent: int) -> Iterator[tuple[int, int]]:
         """Pairs of sets at the threshold that together connect all sets which links connect.
 
-        The search goes down the tree with the overlap so far and leaves a
+        A set goes down the tree level by level with the overlap so far. It leaves a
         branch when even all remaining members could not reach the threshold, or when
-        everything below is connected to the searching set already.
+        everything below is connected to it already.
         """
+        nodes, children = self._fork()
+        first, end, above, depth, least, most = np.array(nodes).T
+        child, last_child = np.array(children).T
+        members = np.concatenate([self.paths[f][a:d] for f, _, a, d, _, _ in nodes])
+        begin = np.cumsum(depth - above) - (depth - above)
+        deepest = np.where(depth > above, members[np.minimum(begin + depth - above, len(members)) - 1], -1)
         group = np.arange(len(self.paths))
-        held = np.zeros(self.width, bool)
+        held = np.zeros(self.width, np.int64)
         for q, path in enumerate(self.paths):
-            if (group[q + 1 :] == group[q]).all():
-                continue
-            held[path] = True
-            todo = [(node, 0) for node in self.root]
-            while todo:
-                (first, end, above, depth, least, most, below), overlap = todo.pop()
-                if end <= q + 1 or (group[max(first, q + 1) : end] == group[q]).all():
-                    continue
-                part = self.paths[first][above:depth]
-                overlap += int(held[part].sum())
-                passed = np.searchsorted(path, self.paths[first][depth - 1], side="right") if depth else 0
-                possible = overlap + min(len(path) - passed, most - depth)
-                if 100 * possible < percent * (len(path) + max(least, possible) - possible):
-                    continue
-                todo.extend((node, overlap) for node in below)
-                if not below:
-                    yield self.order[q], self.order[first]
-                    group[group == group[first]] = group[q]
-            held[path] = False
+            same = np.r_[0, np.cumsum(group == group[q])]
+            held[path] = 1
+            at, overlap, passed = np.array([0]), np.array([0]), np.array([0])
+            while len(at):
+                left = np.maximum(first[at], q + 1)
+                open_ = (end[at] > left) & (same[end[at]] - same[np.minimum(left, end[at])] < end[at] - left)
+                at, overlap, passed = at[open_], overlap[open_], passed[open_]
+                hits = np.r_[0, np.cumsum(held[members[_spans(begin[at], depth[at] - above[at])]])]
+                ends = np.cumsum(depth[at] - above[at])
+                overlap = overlap + hits[ends] - hits[ends - depth[at] + above[at]]
+                passed = np.maximum(passed, np.searchsorted(path, deepest[at], side="right"))
+                possible = overlap + np.minimum(len(path) - passed, most[at] - depth[at])
+                hopeful = 100 * possible >= percent * (len(path) + np.maximum(least[at], possible) - possible)
+                at, overlap, passed = at[hopeful], overlap[hopeful], passed[hopeful]
+                count = last_child[at] - child[at]
+                for group_found in np.unique(group[first[at[count == 0]]]):
+                    if group_found != group[q]:
+                        found = first[at[(count == 0)]]
+                        yield self.order[q], self.order[found[group[found] == group_found][0]]
+                        group[group == group_found] = group[q]
+                at, overlap, passed = _spans(child[at], count), np.repeat(overlap, count), np.repeat(passed, count)
+            held[path] = 0
+
+
+def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All numbers from each start on, as many as its length says."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
+def _read_set(grams: pa.Scalar) -> np.ndarray:
+    packed = np.frombuffer(grams.as_buffer(), np.uint8).reshape(-1, GRAM_BYTES)
+    return np.pad(packed, ((0, 0), (0, 8 - GRAM_BYTES))).view(np.uint64).ravel()
 
 
 def _bundle_links(percent: int):
@@ -193,7 +215,7 @@ def _bundle_links(percent: int):
             if len(once) < 2:
                 continue
             grams = table.column("grams")
-            found = list(PrefixTree([np.frombuffer(grams[int(i)].as_buffer(), np.uint64) for i in once]).links(percent))
+            found = list(PrefixTree([_read_set(grams[int(i)]) for i in once]).links(percent))
             if found:
                 a, b = (whole[once[list(side)]] for side in zip(*found))
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
@@ -214,10 +236,16 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     row_type = docs.schema[id_col].dataType.simpleString()
     signed = rows.mapInArrow(_prefixes(n, percent, order), f"row_key {row_type}, text_key long, n_shingles long, whole long, prefix array<long>").checkpoint()
 
-    sets = signed.where("whole is not null").groupBy("whole").agg(F.min(F.struct("row_key", "text_key", "prefix")).alias("one"))
-    grams = sets.select("whole", F.explode("one.prefix").alias("gram"))
+    sets = signed.where("whole is not null").groupBy("whole").agg(F.min(F.struct("row_key", "text_key", "n_shingles", "prefix")).alias("one"))
+    # Sets that reach the threshold have sizes of the same or neighbouring bands.
+    band = F.floor(F.log("one.n_shingles") / (1.000001 * math.log(100 / min(percent, 99.9))))
+    grams = sets.select("whole", band.alias("band"), F.explode("one.prefix").alias("gram"))
     bundles = grams.groupBy("gram").agg(F.min("whole").alias("bundle"), F.max("whole").alias("most")).where("bundle != most").select("gram", "bundle")
-    sent = grams.join(bundles, "gram").select("whole", "bundle").distinct().checkpoint()
+    met = grams.join(bundles, "gram").select("whole", "bundle", "band").distinct().checkpoint()
+    beside = F.explode(F.array(*(F.col("band") + k for k in (-1, 0, 1)))).alias("band")
+    company = (met.groupBy("bundle", "band").count().select("bundle", beside, "count")
+               .groupBy("bundle", "band").agg(F.sum("count").alias("sets")).where("sets > 1").select("bundle", "band"))
+    sent = met.join(company, ["bundle", "band"]).select("whole", "bundle").checkpoint()
     crowded = (sent.groupBy("bundle").count().where(F.col("count") > BUNDLE_SETS)
                .select("bundle", F.ceil(2 * F.col("count") / BUNDLE_SETS).cast("int").alias("blocks")))
     block = F.pmod(F.xxhash64("whole"), F.col("blocks")).cast("int")
