@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.functions.joins import broadcast_if_small
 from encore.llm import arrays
 from encore.llm.components import components
 
@@ -27,6 +28,8 @@ CHUNK = 1 << 14
 BUNDLE_SETS = 1_000
 #: Bytes of each hash that sets carry along: two unrelated sets of 10,000 n-grams share one by chance once in three million pairs.
 GRAM_BYTES = 6
+#: A table of wanted sets with more rows is joined by a shuffle of the texts.
+WANTED_ROWS = 200_000
 WORD_TABLE = arrays.byte_table(arrays.WHITE_SPACE)
 
 
@@ -83,6 +86,15 @@ def slot_order(texts: DataFrame, n: int) -> np.ndarray:
     return np.minimum(255, 6 * np.log2(1 + counts.ravel())).astype(np.uint8)
 
 
+def shared_at_least(size):
+    """How many n-grams of their prefixes a pair must share, by the size of the smaller set.
+
+    A prefix is longer by as many, less one. Sets that meet others by chance in one or two
+    n-grams are then told from near copies before they travel.
+    """
+    return 1 + size // 100 if isinstance(size, int) else 1 + F.floor(size / 100)
+
+
 def _prefixes(n: int, percent: int, order):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = order.value
@@ -94,7 +106,7 @@ def _prefixes(n: int, percent: int, order):
                     sizes.append(size)
                     whole.append(int(arrays.mix(np.array([np.bitwise_xor.reduce(arrays.mix(grams)) + np.uint64(size)])).view(np.int64)[0]) if size else None)
                     by_rank = np.argsort(ranks[(grams >> np.uint64(44)).astype(np.int64)], kind="stable")
-                    firsts.append(grams[by_rank[: size - (percent * size + 99) // 100 + 1]].view(np.int64) if size else [])
+                    firsts.append(grams[by_rank[: size - (percent * size + 99) // 100 + shared_at_least(size)]].view(np.int64) if size else [])
                 yield pa.RecordBatch.from_arrays(
                     [part.column("row_key"), part.column("text_key"), pa.array(sizes, pa.int64()), pa.array(whole, pa.int64()), pa.array(firsts, pa.list_(pa.int64()))],
                     names=["row_key", "text_key", "n_shingles", "whole", "prefix"])
@@ -207,17 +219,26 @@ def _read_set(grams: pa.Scalar) -> np.ndarray:
     return np.pad(packed, ((0, 0), (0, 8 - GRAM_BYTES))).view(np.uint64).ravel()
 
 
+def _once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop rows that repeat the set and bundle of the row before."""
+    last = None
+    for batch in batches:
+        keys = np.stack([batch.column(c).to_numpy() for c in ("bundle", "whole")], 1)
+        if len(keys):
+            new = np.r_[last is None or (keys[0] != last).any(), (keys[1:] != keys[:-1]).any(1)]
+            last = keys[-1]
+            yield batch.filter(pa.array(new))
+
+
 def _bundle_links(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in arrays.runs(batches, "bundle"):
+        for table in arrays.runs(_once(batches), "bundle"):
             whole = table.column("whole").to_numpy()
-            _, once = np.unique(whole, return_index=True)
-            if len(once) < 2:
+            if len(whole) < 2:
                 continue
-            grams = table.column("grams")
-            found = list(PrefixTree([_read_set(grams[int(i)]) for i in once]).links(percent))
+            found = list(PrefixTree([_read_set(grams) for grams in table.column("grams")]).links(percent))
             if found:
-                a, b = (whole[once[list(side)]] for side in zip(*found))
+                a, b = (whole[list(side)] for side in zip(*found))
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
     return run
 
@@ -236,29 +257,33 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     row_type = docs.schema[id_col].dataType.simpleString()
     signed = rows.mapInArrow(_prefixes(n, percent, order), f"row_key {row_type}, text_key long, n_shingles long, whole long, prefix array<long>").checkpoint()
 
-    sets = signed.where("whole is not null").groupBy("whole").agg(F.min(F.struct("row_key", "text_key", "n_shingles", "prefix")).alias("one"))
+    sets = signed.where("whole is not null").groupBy("whole").agg(F.min(F.struct("row_key", "text_key")).alias("one"))
+    grams = signed.where("whole is not null").dropDuplicates(["whole"]).select("whole", F.col("n_shingles").alias("size"), F.explode("prefix").alias("gram"))
+    several = grams.groupBy("gram").agg(F.min("whole").alias("least"), F.max("whole").alias("most")).where("least != most").select("gram")
     # Sets that reach the threshold have sizes of the same or neighbouring bands.
-    band = F.floor(F.log("one.n_shingles") / (1.000001 * math.log(100 / min(percent, 99.9))))
-    grams = sets.select("whole", band.alias("band"), F.explode("one.prefix").alias("gram"))
-    bundles = grams.groupBy("gram").agg(F.min("whole").alias("bundle"), F.max("whole").alias("most")).where("bundle != most").select("gram", "bundle")
-    met = grams.join(bundles, "gram").select("whole", "bundle", "band").distinct().checkpoint()
+    band = F.floor(F.log("size") / (1.000001 * math.log(100 / min(percent, 99.9))))
+    met = grams.join(several, "gram").withColumn("band", band).checkpoint()
     beside = F.explode(F.array(*(F.col("band") + k for k in (-1, 0, 1)))).alias("band")
-    company = (met.groupBy("bundle", "band").count().select("bundle", beside, "count")
-               .groupBy("bundle", "band").agg(F.sum("count").alias("sets")).where("sets > 1").select("bundle", "band"))
-    sent = met.join(company, ["bundle", "band"]).select("whole", "bundle").checkpoint()
+    company = (met.groupBy("gram", "band").count().select("gram", beside, "count")
+               .groupBy("gram", "band").agg(F.sum("count").alias("sets")).where("sets > 1").select("gram", "band"))
+    enough = F.count(F.lit(1)) >= shared_at_least(F.floor(F.first("size") * percent / 100))
+    met = met.join(company, ["gram", "band"])
+    likely = met.join(met.groupBy("whole").agg(enough.alias("enough")).where("enough").select("whole"), "whole").select("whole", "gram").checkpoint()
+    bundles = likely.groupBy("gram").agg(F.min("whole").alias("bundle"), F.max("whole").alias("most")).where("bundle != most").select("gram", "bundle")
+    sent = likely.join(bundles, "gram").select("whole", "bundle").distinct().checkpoint()
     crowded = (sent.groupBy("bundle").count().where(F.col("count") > BUNDLE_SETS)
                .select("bundle", F.ceil(2 * F.col("count") / BUNDLE_SETS).cast("int").alias("blocks")))
     block = F.pmod(F.xxhash64("whole"), F.col("blocks")).cast("int")
     other = F.explode(F.when(F.col("blocks").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    placed = (sent.join(F.broadcast(crowded) if crowded.limit(100_001).count() <= 100_000 else crowded, "bundle", "left")
+    placed = (sent.join(broadcast_if_small(crowded), "bundle", "left")
               .withColumn("block", F.coalesce(block, F.lit(0))).withColumn("other", other)
               .select("whole", F.xxhash64("bundle", F.least("block", "other"), F.greatest("block", "other")).alias("bundle")))
     wanted = (placed.groupBy("whole").agg(F.collect_list("bundle").alias("bundles"))
               .join(sets.select("whole", "one.text_key"), "whole"))
-    links = (rows.join(wanted, "text_key").dropDuplicates(["whole"]).select("text", "whole", "bundles")
+    links = (rows.join(broadcast_if_small(wanted, WANTED_ROWS), "text_key").select("text", "whole", "bundles")
              .mapInArrow(_sets(n), "whole long, bundles array<long>, grams binary")
              .select("whole", "grams", F.explode("bundles").alias("bundle"))
-             .repartition("bundle").sortWithinPartitions("bundle").mapInArrow(_bundle_links(percent), "a long, b long"))
+             .repartition("bundle").sortWithinPartitions("bundle", "whole").mapInArrow(_bundle_links(percent), "a long, b long"))
 
     grouped = components(links).withColumnRenamed("id", "whole")
     classes = sets.select("whole", "one.row_key").join(grouped, "whole", "left").withColumn("component", F.coalesce("component", "whole"))
