@@ -14,10 +14,11 @@ def dense_index(df: DataFrame, order: list[Column], name: str = "idx") -> DataFr
     the rows are range-partitioned by a distributed sort; each partition
     numbers its rows locally, and a table of one count per partition (bounded
     by the partition count, so safe to broadcast) supplies the offsets.
+    The sorted rows are written once, as both steps must see the same partitions.
     """
     sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).withColumn(
         "_mid", F.monotonically_increasing_id()
-    )
+    ).checkpoint()
     per_part = sorted_df.groupBy("_pid").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     offsets = per_part.withColumn(
         "_off",

@@ -205,7 +205,7 @@ def affinity_model_train(spark: SparkSession, data_dir: str, out_dir: str | None
     save it, and return the test pairs with their click probability. Also
     writes the areas under the ROC and precision-recall curves."""
     t = Tables(spark, data_dir)
-    home = job_dir(spark, "affinity_model", data_dir, out_dir)
+    home = job_dir(spark, f"affinity_model/{run_day.isoformat()}", data_dir, out_dir)
     rows = materialize(labelled_edges(t, run_day), f"{home}/dataset")
     is_test = F.pmod(F.col("userid"), F.lit(10)) == test_bucket
     train, test = rows.where(~is_test), rows.where(is_test)
@@ -219,7 +219,7 @@ def affinity_model_train(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def _affinity_model(spark: SparkSession, data_dir: str, out_dir: str | None, run_day: dt.date):
-    home = job_dir(spark, "affinity_model", data_dir, out_dir)
+    home = job_dir(spark, f"affinity_model/{run_day.isoformat()}", data_dir, out_dir)
     if not path_exists(spark, f"{home}/model"):
         affinity_model_train(spark, data_dir, out_dir, run_day)
     return load_pipeline_model(f"{home}/model")

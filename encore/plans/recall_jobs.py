@@ -61,8 +61,8 @@ def _official(t: Tables) -> DataFrame:
 
 
 def song_channel(t: Tables, run_day: dt.date, max_songs: int = 200, blocked=()) -> DataFrame:
-    prefs = owner_lists(t.packed_lists, "song_pref").where(
-        (F.col("pos") <= max_songs) & F.col("item_id").isNotNull()).select("userid", F.col("item_id").alias("songid"))
+    prefs = owner_lists(t.packed_lists, "song_pref").where(F.col("pos") <= max_songs).select(
+        "userid", trimmed_int("entry").alias("songid")).where("songid is not null")
     creators = catalog.song_creators(t.song_artists, t.artists).select("songid", "creatorid")
     rows = prefs.join(creators, "songid").select("userid", "creatorid", F.col("songid").alias("reasonid"))
     if blocked:

@@ -22,9 +22,9 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, data_dir: str, out_dir: str | None = None) -> str:
-    """Folder for one job's persisted state: `out_dir` if given, else a folder
-    under the shared checkpoint folder keyed by the input folder."""
+    """Folder for one job's persisted state: under `out_dir` if given, else under
+    the shared checkpoint folder, keyed by the input folder. Jobs never share one."""
     if out_dir:
-        return out_dir.rstrip("/")
+        return f"{out_dir.rstrip('/')}/{job}"
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/encore/{tag}/{job}"
