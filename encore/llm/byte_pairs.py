@@ -150,10 +150,11 @@ def encode_batches(batches: Iterator[pa.RecordBatch], content: bytes) -> Iterato
             starts = word_starts(data, offsets) if len(data) else np.zeros(0, np.int64)
             words.append(pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(np.r_[starts, len(data)].astype(np.int64)), pa.py_buffer(data)]))
             ends.append(np.searchsorted(starts, offsets))
-        numbered = pa.chunked_array(words, pa.large_binary()).dictionary_encode().unify_dictionaries()
-        tokens = vocabulary(content).encode_words(numbered.chunk(0).dictionary)
-        for part, chunk, end in zip(parts, numbered.chunks, ends):
-            lists = tokens.take(chunk.indices)
+        numbered, done = pa.concat_arrays(words).dictionary_encode(), 0
+        tokens = vocabulary(content).encode_words(numbered.dictionary)
+        for part, end in zip(parts, ends):
+            lists = tokens.take(numbered.indices.slice(done, end[-1]))
+            done += end[-1]
             offsets = np.r_[0, np.cumsum(pc.list_value_length(lists).to_numpy())][end]
             ids = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), lists.flatten())
             at = part.schema.get_field_index("text")
