@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.lists import owner_lists
+from encore.functions.parse import trimmed_int
 from encore.functions.ranking import rank_within
 from encore.functions.serving import reasons_payload
 from encore.operators import catalog, logs, recall
