@@ -16,7 +16,7 @@ from encore.llm import byte_pairs, jaccard, jobs, language, mixing, repeats
 from encore.sources.workspace import shared_dir
 
 #: Below this mean probability, a text is in none of the languages.
-LEAST_SCORE = 0.4
+LEAST_SCORE = 0.3
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
