@@ -28,14 +28,16 @@ def path_of(url: Column) -> Column:
 
 
 def url_tokens(url: Column) -> Column:
-    """Scheme, host labels and all their parent domains, and words of path and query; numbers are left out."""
-    host, rest = host_of(url), F.regexp_extract(url, r"(?s)^.*?://[^/?#]*(.*)", 1)
-    labels = F.split(host, r"\.")
-    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.concat(
-        F.lit("host:"), F.array_join(F.slice(labels, i, F.size(labels)), ".")))
-    words = F.transform(F.filter(F.split(F.lower(rest), "[^a-z]+"), lambda w: w != ""), lambda w: F.concat(F.lit("word:"), w))
-    scheme = F.array(F.concat(F.lit("scheme:"), F.lower(F.substring_index(url, "://", 1))))
-    return F.array_distinct(F.concat(scheme, domains, words))
+    """Scheme, host, its last two labels, words of the path and the names in the query; numbers are left out.
+
+    There are few tokens a URL, as the patterns of a URL double with each.
+    """
+    host = host_of(url)
+    domains = F.array(F.concat(F.lit("host:"), host), F.concat(F.lit("host:"), F.substring_index(host, ".", -2)))
+    words = F.transform(F.filter(F.split(F.lower(path_of(url)), "[^a-z]+"), lambda w: w != ""), lambda w: F.concat(F.lit("word:"), w))
+    query = F.concat(F.lit("query:"), F.regexp_replace(F.regexp_extract(url, r"\?([^#]*)", 1), "=[^&]*", ""))
+    scheme = F.concat(F.lit("scheme:"), F.lower(F.substring_index(url, "://", 1)))
+    return F.array_distinct(F.concat(F.array(scheme, query), domains, words))
 
 
 def fixed_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> Column:
@@ -48,7 +50,7 @@ def fixed_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> Colu
     return found
 
 
-def mine_rules(labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.5, min_rows: int = 20) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_support: float = 0.01, min_confidence: float = 0.5, min_rows: int = 20) -> DataFrame:
     """(rule_id, tokens, verdict, confidence) from rows (url, bad): tokens that go with one verdict.
 
     Patterns in less than `min_support` of the rows or fewer than `min_rows`, and rules
@@ -64,7 +66,7 @@ def mine_rules(labelled: DataFrame, min_support: float = 0.002, min_confidence:
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], labelled: DataFrame, id_col: str = "page_id", url_col: str = "url",
-               min_support: float = 0.002, min_confidence: float = 0.5) -> DataFrame:
+               min_support: float = 0.01, min_confidence: float = 0.5) -> DataFrame:
     """(id_col, host, path, rule, verdict, confidence) for each row of `pages`.
 
     `rules` are (verdict, host/path) pairs, and the longest that fits decides. Other
