@@ -40,6 +40,8 @@ ALG_FAMILIES = [
     (8, -10, lambda a: a == "userEvent"),
 ]
 OTHER_FAMILY = 9
+# Algorithm prefixes in slot order.
+ALG_PREFIXES = ["hotEvent", "category", "goodEvent", "keyword", "itembased", "tag", "artist", "song", "creator"]
 
 
 def magnitude_slot(x: Column) -> Column:
@@ -167,3 +169,38 @@ def encode_one_hot(value: Column, vocab: list, other: bool = True) -> Column:
     size = len(vocab) + (1 if other else 0)
     return F.transform(F.sequence(F.lit(0), F.lit(size - 1)),
                        lambda i: F.when(i == slot, F.lit(1.0)).otherwise(F.lit(0.0)))
+
+
+def known_or_other(value: Column, vocab: list[str]) -> Column:
+    """One-hot vector with a last slot for values outside the vocabulary, null included."""
+    slot = F.array_position(F.array(*map(F.lit, vocab)).cast("array<string>"), value)
+    return one_hot(F.when(slot > 0, slot - 1).otherwise(len(vocab)), len(vocab) + 1)
+
+
+def category_weights(text: Column, vocabulary: Column) -> Column:
+    """Weight of each category of the array `vocabulary` in `key:weight,...`: its last numeric one, else 0; NaN counts as 0."""
+    parsed = F.transform(F.split(F.coalesce(text, F.lit("")), ","), lambda e: F.struct(
+        before_colon(e).alias("k"), number(before_colon(after_colon(e))).alias("w")))
+    entries = F.filter(parsed, lambda x: x["w"].isNotNull())
+    return F.transform(vocabulary, lambda c: F.coalesce(F.nanvl(
+        F.try_element_at(F.filter(entries, lambda x: x["k"] == c), F.lit(-1))["w"], F.lit(0.0)), F.lit(0.0)))
+
+
+def parent_category(category: Column) -> Column:
+    """cat_007 for cat_007_1; null for a category of the top level."""
+    parent = F.regexp_extract(category, r"^(.+_[^_]+)_[^_]+$", 1)
+    return F.when(parent != "", parent)
+
+
+def hierarchy_weights(entries: Column, vocabulary: Column) -> Column:
+    """Greatest weight of each category of `vocabulary` among `entries` (k, w), as a category or as a parent.
+
+    One more slot at the end holds that of parents outside the vocabulary.
+    """
+    both = F.transform(entries, lambda x: F.struct(x["k"].alias("k"), parent_category(x["k"]).alias("p"), x["w"].alias("w")))
+
+    def greatest(chosen: Column) -> Column:
+        return F.coalesce(F.array_max(F.transform(chosen, lambda x: x["w"])), F.lit(0.0))
+
+    known = F.transform(vocabulary, lambda c: greatest(F.filter(both, lambda x: (x["k"] == c) | (x["p"] == c))))
+    return F.concat(known, F.array(greatest(F.filter(both, lambda x: x["p"].isNotNull() & ~F.array_contains(vocabulary, x["p"])))))

@@ -24,15 +24,23 @@ from encore.sources.workspace import job_dir
 COUNTS = ["dislike", "impress", "click_photo", "follow"]
 
 
-def candidate_labels(t: Tables, bucket: int = 1, modulus: int = 23) -> DataFrame:
+def feedback_sums(t: Tables) -> DataFrame:
+    """(userid, puid) with all reactions of the user to that creator's cards."""
     fb = logs.card_feedback(t.action_log).select("userid", decimal_int("puid").alias("puid"), *COUNTS).where(
         F.col("puid").isNotNull())
-    summed = fb.groupBy("userid", "puid").agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNTS])
-    labelled = summed.withColumn("label", ((F.col("follow") > 0) | (F.col("click_photo") > 0)).cast("int")).where(
-        (F.col("label") == 1) | (F.pmod(F.col("userid"), F.lit(modulus)) == bucket))
-    searched = catalog.searched_creators(t.search_log, t.song_artists, t.artists).select(
+    return fb.groupBy("userid", "puid").agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNTS])
+
+
+def searched_pairs(t: Tables) -> DataFrame:
+    """(userid, puid, from_search = 1): creators of songs that the user searched for."""
+    return catalog.searched_creators(t.search_log, t.song_artists, t.artists).select(
         "userid", F.col("friendid").alias("puid")).distinct().withColumn("from_search", F.lit(1))
-    return labelled.join(searched, ["userid", "puid"], "left").select(
+
+
+def candidate_labels(t: Tables, bucket: int = 1, modulus: int = 23) -> DataFrame:
+    labelled = feedback_sums(t).withColumn("label", ((F.col("follow") > 0) | (F.col("click_photo") > 0)).cast("int")).where(
+        (F.col("label") == 1) | (F.pmod(F.col("userid"), F.lit(modulus)) == bucket))
+    return labelled.join(searched_pairs(t), ["userid", "puid"], "left").select(
         "userid", "puid", *COUNTS, F.coalesce("from_search", F.lit(0)).cast("int").alias("from_search"), "label")
 
 
@@ -68,16 +76,16 @@ def als_follow_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
                      rank: int = 10, max_iter: int = 10, reg: float = 0.1, seed: int = 5) -> DataFrame:
     """Alternating least squares on the verified-follow ratings. Long ids are
     mapped to dense model ids (numbered without a single-task sort) and back;
-    pairs with userid % 10 = 3 are held out and predicted where both their
+    every tenth follow of a user is held out, and predicted where both its
     user and account were seen in training. Saves the model and writes RMSE."""
     home = job_dir(spark, "als_follow", data_dir, out_dir)
-    ratings = materialize(follow_training_sets(spark, data_dir).select("userid", "friendid", "rating"),
+    ratings = materialize(follow_training_sets(spark, data_dir).select("userid", "friendid", "rating", "seq_pos"),
                           f"{home}/ratings")
     users = dense_index(ratings.select("userid").distinct(), [F.col("userid")], "u").withColumn("u", F.col("u").cast("int"))
     items = dense_index(ratings.select("friendid").distinct(), [F.col("friendid")], "i").withColumn(
         "i", F.col("i").cast("int"))
     coded = ratings.join(users, "userid").join(items, "friendid")
-    is_test = F.pmod(F.col("userid"), F.lit(10)) == test_bucket
+    is_test = F.col("seq_pos") % 10 == test_bucket
     train, test = coded.where(~is_test), coded.where(is_test)
     als = ALS(userCol="u", itemCol="i", ratingCol="rating", rank=rank, maxIter=max_iter, regParam=reg, seed=seed,
               coldStartStrategy="drop")

@@ -102,10 +102,10 @@ def page_funnel(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     imp = rows.agg(F.count_if(F.col("action") == "impress").cast("bigint").alias("imp_cnt"))
     acts = rows.where(
         (F.col("action") == "click") & F.col("userid").isNotNull()
-        & (F.coalesce(F.col("target"), F.lit("")) != "not_interested")
+        & (F.col("target") != "not_interested")
     )
     clk = acts.agg(F.count_distinct("userid").cast("bigint").alias("clk_cnt"))
-    per_target = acts.where(F.col("target").isNotNull()).groupBy(F.col("target").alias("type")).agg(
+    per_target = acts.groupBy(F.col("target").alias("type")).agg(
         F.count_distinct("userid").cast("bigint").alias("cnt")
     )
     return per_target.crossJoin(F.broadcast(imp)).crossJoin(F.broadcast(clk)).select("imp_cnt", "clk_cnt", "type", "cnt")
@@ -250,10 +250,10 @@ FROM c HAVING count(*) > 0
 PAGE_FUNNEL_SQL = """
 WITH r AS (SELECT userid, action, props['target'] AS target FROM action_log
            WHERE ds = DATE '2026-11-30' AND props['page'] = 'eventpage' AND props['scene'] = 'feed'),
-a AS (SELECT * FROM r WHERE action = 'click' AND userid IS NOT NULL AND coalesce(target, '') <> 'not_interested')
+a AS (SELECT * FROM r WHERE action = 'click' AND userid IS NOT NULL AND target <> 'not_interested')
 SELECT (SELECT count(*) FROM r WHERE action = 'impress') AS imp_cnt,
        (SELECT count(DISTINCT userid) FROM a) AS clk_cnt, target AS type, count(DISTINCT userid) AS cnt
-FROM a WHERE target IS NOT NULL GROUP BY target
+FROM a GROUP BY target
 """
 
 # Exposure-to-follow conversion per surface, stated in SQL.

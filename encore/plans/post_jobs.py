@@ -9,7 +9,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.functions.indexing import dense_index
 from encore.functions.parse import S_PER_DAY, day_of_s, one_hot, whole_days
 from encore.operators import features as fx
 from encore.operators.ranking import seeded_sample
@@ -153,41 +152,41 @@ def segment_ctr_profile(spark: SparkSession, data_dir: str, out_dir: str | None
     return p.select(F.col("eventId").alias("eventid"), segment_profile(F.col("segments")).alias("profile"))
 
 
-def category_vocabulary(spark: SparkSession, categories: DataFrame) -> DataFrame:
-    """(category, slot) over the distinct category codes, parents included
-    (cat_007 for a sub-category code such as cat_007_1), numbered in
-    code order."""
-    codes = categories.select(F.explode(F.array(F.col("category"), F.regexp_extract("category", r"^(.+_[^_]+)_[^_]+$", 1))).alias(
-        "category")).where(F.col("category").isNotNull() & (F.length("category") > 0)).distinct()
-    return dense_index(codes, [F.col("category")], "slot").withColumn("slot", F.col("slot").cast("int"))
+def category_vocabulary(t: Tables, given: list[str] | None = None) -> DataFrame:
+    """One row with the array `vocabulary`: the given categories, or all categories of posts in code-point order."""
+    if given is not None:
+        return t.spark.createDataFrame([(list(given),)], "vocabulary array<string>")
+    return t.post_pool.agg(F.sort_array(F.collect_set("eventCategory")).alias("vocabulary"))
 
 
-def category_hierarchy_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each post's category and its parent (cat_007 for cat_007_1) over a
-    vocabulary of all codes seen in posts and user preferences; an unknown
-    parent sets the extra last slot. kind 'post' rows weigh 1.0, kind 'user'
-    rows carry the preference weight."""
+def category_preference_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                vocabulary: list[str] | None = None) -> DataFrame:
+    """Each user's category weights, one slot per category of the vocabulary."""
     t = Tables(spark, data_dir)
-    posts = t.post_pool.select(F.lit("post").alias("kind"), F.col("eventId").alias("id"),
-                               F.col("eventCategory").alias("category"), F.lit(1.0).alias("weight"))
-    users = t.accounts.select("userid", F.explode(fx.weighted_entries(F.col("user_category"))).alias("e")).select(
-        F.lit("user").alias("kind"), F.col("userid").alias("id"), F.col("e.k").alias("category"),
-        F.col("e.w").alias("weight"))
-    rows = posts.unionByName(users).where(F.col("category").isNotNull())
-    vocab = category_vocabulary(spark, rows)
-    size = vocab.agg(F.count(F.lit(1)).cast("int").alias("_n"))
-    parent = F.regexp_extract("category", r"^(.+_[^_]+)_[^_]+$", 1)
-    joined = rows.withColumn("parent", F.when(parent != "", parent)).join(
-        vocab.withColumnRenamed("slot", "cslot"), "category", "left").join(
-        vocab.select(F.col("category").alias("parent"), F.col("slot").alias("pslot")), "parent", "left").crossJoin(
-        F.broadcast(size))
-    pslot = F.when(F.col("parent").isNull(), F.lit(None)).otherwise(F.coalesce("pslot", F.col("_n")))
-    vec = F.transform(F.sequence(F.lit(0), F.col("_n")), lambda i: F.when(
-        (i == F.col("cslot")) | (i == pslot), F.col("weight")).otherwise(F.lit(0.0)).cast("double"))
-    per_item = joined.select("kind", "id", "category", "cslot", "pslot", "_n", vec.alias("vector"))
-    return per_item.groupBy("kind", "id").agg(
-        F.aggregate(F.collect_list("vector"), F.array_repeat(F.lit(0.0), F.first("_n") + 1),
-                    lambda acc, v: F.zip_with(acc, v, lambda a, b: F.greatest(a, b))).alias("vector"))
+    rows = t.accounts.select("userid", "user_category").crossJoin(F.broadcast(category_vocabulary(t, vocabulary)))
+    return rows.select("userid", fx.category_weights(F.col("user_category"), F.col("vocabulary")).alias("vector"))
+
+
+def category_hierarchy_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                               vocabulary: list[str] | None = None) -> DataFrame:
+    """Category and parent category (cat_007 for cat_007_1) of each post (kind 'post', weight 1)
+    and of each user's preferences (kind 'user', their weights). Rows without a category are left out."""
+    t = Tables(spark, data_dir)
+    posts = t.post_pool.where("eventCategory is not null").select(
+        F.lit("post").alias("kind"), F.col("eventId").alias("id"),
+        F.array(F.struct(F.col("eventCategory").alias("k"), F.lit(1.0).alias("w"))).alias("entries"))
+    users = t.accounts.select(F.lit("user").alias("kind"), F.col("userid").alias("id"),
+                              fx.weighted_entries(F.col("user_category")).alias("entries")).where(F.size("entries") > 0)
+    rows = posts.unionByName(users).crossJoin(F.broadcast(category_vocabulary(t, vocabulary)))
+    return rows.select("kind", "id", fx.hierarchy_weights(F.col("entries"), F.col("vocabulary")).alias("vector"))
+
+
+def alg_prefix_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       vocabulary: list[str] = fx.ALG_PREFIXES) -> DataFrame:
+    """Each distinct algorithm tag of the feed log with its prefix and the prefix's one-hot vector."""
+    tags = Tables(spark, data_dir).feed_log.select("alg").distinct()
+    prefix = F.substring_index("alg", "_", 1)
+    return tags.select("alg", prefix.alias("prefix"), fx.known_or_other(prefix, vocabulary).alias("vector"))
 
 
 def alg_family_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -302,3 +301,20 @@ SELECT coalesce(CAST(eventId AS VARCHAR), '') AS eventId, 'event' AS vType,
   '0' AS downgradeScore, '0' AS poolStatsScore
 FROM post_pool
 """
+
+# Algorithm prefixes, stated in SQL.
+ALG_PREFIX_VECTORS_SQL = f"""
+SELECT alg, prefix, list_transform(range({len(fx.ALG_PREFIXES) + 1}), lambda i: CASE WHEN i = coalesce(
+         list_position({fx.ALG_PREFIXES}, prefix) - 1, {len(fx.ALG_PREFIXES)}) THEN CAST(1 AS DOUBLE) ELSE CAST(0 AS DOUBLE) END) AS vector
+FROM (SELECT DISTINCT alg, split_part(alg, '_', 1) AS prefix FROM feed_log)
+"""
+
+# Category weights of each user over all post categories, stated in SQL.
+CATEGORY_PREFERENCE_VECTORS_SQL = """
+WITH v AS (SELECT list(DISTINCT eventCategory ORDER BY eventCategory) FILTER (eventCategory IS NOT NULL) AS vocabulary FROM post_pool),
+a AS (SELECT userid, list_filter(list_transform(string_split(coalesce(user_category, ''), ','), lambda e: {
+        'k': split_part(e, ':', 1), 'w': TRY_CAST(split_part(e, ':', 2) AS DOUBLE)}), lambda e: e.w IS NOT NULL) AS entries FROM accounts)
+SELECT userid, list_transform(vocabulary, lambda c: coalesce(
+         (list_transform(list_filter(entries, lambda e: e.k = c), lambda e: CASE WHEN isnan(e.w) THEN 0 ELSE e.w END))[-1], 0)) AS vector
+FROM a, v
+"""

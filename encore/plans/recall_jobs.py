@@ -20,8 +20,9 @@ from encore.functions.serving import reasons_payload
 from encore.operators import catalog, logs, recall
 from encore.plans import catalog_jobs, list_jobs, log_reports
 from encore.plans.defaults import RUN_DAY
-from encore.sources.sinks import write_serving_text, write_snapshot, write_tsv
+from encore.sources.sinks import materialize, write_serving_text, write_snapshot, write_tsv
 from encore.sources.tables import Tables
+from encore.sources.workspace import job_dir
 from encore.functions.lists import pack
 
 
@@ -40,6 +41,19 @@ def fatigue_exposures(spark: SparkSession, data_dir: str, out_dir: str | None =
     return out
 
 
+def experiment_card_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, salt: str = "recall") -> DataFrame:
+    """Reactions to recommended creator cards per experiment group, and in row 'all' over everyone."""
+    counts = ["dislike", "impress", "click_photo", "follow"]
+    users = logs.card_feedback(Tables(spark, data_dir).action_log).groupBy("userid").agg(*[F.sum(c).alias(c) for c in counts])
+    totals = ["users", *counts, "clickers", "followers"]
+    groups = users.groupBy(recall.assign_group(F.col("userid"), salt).alias("grp")).agg(
+        F.count(F.lit(1)).alias("users"), *[F.sum(c).alias(c) for c in counts],
+        F.count_if(F.col("click_photo") > 0).alias("clickers"), F.count_if(F.col("follow") > 0).alias("followers"))
+    everyone = groups.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in totals]).select(F.lit("all").alias("grp"), *totals)
+    return groups.union(everyone).select("grp", *totals, F.try_divide("clickers", "users").alias("click_share"),
+                                         F.try_divide("followers", "users").alias("follow_share"))
+
+
 def top_neighbours(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 20) -> DataFrame:
     """Each account's 20 most similar accounts from the collaborative-filtering lists."""
     return recall.top_neighbours(Tables(spark, data_dir).packed_lists, "cf1", "cf1", k)
@@ -146,17 +160,21 @@ def recall_post_feed(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return out
 
 
-def follow_training_sets(spark: SparkSession, data_dir: str, out_dir: str | None = None, blocked=()) -> DataFrame:
-    """Follows of verified accounts as implicit ratings, with each pair's
-    place in the user's follow sequence. Writes ratings as TSV and one
-    comma-joined account sequence per user."""
-    t = Tables(spark, data_dir)
+def verified_follows(t: Tables, blocked=()) -> DataFrame:
+    """(userid, friendid, first_ms): each follow of a verified account once, at its first time."""
     verified = t.accounts.where(F.col("verified")).select(F.col("userid").alias("friendid"))
     follows = t.follow_edges.where(F.col("friendid").isNotNull())
     if blocked:
         follows = follows.where(~F.col("friendid").isin(list(blocked)))
-    pairs = follows.join(verified, "friendid", "left_semi").groupBy("userid", "friendid").agg(
-        F.min("createtime").alias("first_ms"))
+    return follows.groupBy("userid", "friendid").agg(F.min("createtime").alias("first_ms")).join(verified, "friendid", "left_semi")
+
+
+def follow_training_sets(spark: SparkSession, data_dir: str, out_dir: str | None = None, blocked=()) -> DataFrame:
+    """Follows of verified accounts as implicit ratings, with each pair's
+    place in the user's follow sequence. Writes ratings as TSV and one
+    comma-joined account sequence per user."""
+    home = job_dir(spark, "follow_training_sets", data_dir, out_dir)
+    pairs = materialize(verified_follows(Tables(spark, data_dir), blocked), f"{home}/follows")
     out = rank_within(pairs, "userid", "first_ms", [F.col("friendid")], descending=False, pos="seq_pos").select(
         "userid", "friendid", F.lit(1.0).alias("rating"), "seq_pos")
     if out_dir:

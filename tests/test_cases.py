@@ -282,6 +282,6 @@ def test_editorial_blocks_and_matches(spark):
     matches = sorted(tuple(r) for r in editorial.match_posts(posts, editorial.editorial_blocks(dump)).collect())
     assert matches == [(50, 1, 8), (51, 2, 8)]
     ranked = spark.createDataFrame([(7, 50), (7, 51), (7, 52), (8, 52)], "userid long, eventid long")
-    recs = sorted(tuple(r) for r in editorial.editorial_recs(ranked, editorial.match_posts(
-        posts, editorial.editorial_blocks(dump))).collect())
+    recs = sorted(tuple(r) for r in editorial.editorial_recs(
+        ranked, posts, editorial.editorial_blocks(dump)).collect())
     assert recs == [(7, 1, 8, 1.0), (7, 2, 8, 1.0)]
