@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.joins import broadcast_if_small
@@ -26,6 +26,8 @@ SLOTS = 1 << 20
 CHUNK = 1 << 14
 #: Sets in one prefix tree; a larger bundle is split into blocks, and each pair of blocks meets once.
 BUNDLE_SETS = 1_000
+#: A bundle with more sets is searched before the others.
+CROWD_SETS = 100
 #: Bytes of each hash that sets carry along: two unrelated sets of 10,000 n-grams share one by chance once in three million pairs.
 GRAM_BYTES = 6
 #: A table of wanted sets with more rows is joined by a shuffle of the texts.
@@ -243,6 +245,42 @@ def _bundle_links(percent: int):
     return run
 
 
+def _search(rows: DataFrame, sets: DataFrame, placed: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links (a, b) between sets that `placed` (whole, bundle) puts into a common bundle."""
+    wanted = placed.groupBy("whole").agg(F.collect_list("bundle").alias("bundles")).join(sets.select("whole", "one.text_key"), "whole")
+    return (rows.join(broadcast_if_small(wanted, WANTED_ROWS), "text_key").select("text", "whole", "bundles")
+            .mapInArrow(_sets(n), "whole long, bundles array<long>, grams binary")
+            .select("whole", "grams", F.explode("bundles").alias("bundle"))
+            .repartition("bundle").sortWithinPartitions("bundle", "whole").mapInArrow(_bundle_links(percent), "a long, b long"))
+
+
+def _unconnected(sent: DataFrame, known: DataFrame) -> DataFrame:
+    """(whole, bundle) such that any two sets of a bundle in `sent` meet, unless `known` (id, component) connects them.
+
+    A bundle's sets outside its largest component meet each other and that component.
+    Both sides are cut into blocks, and each pair of blocks is a bundle of its own.
+    """
+    members = sent.join(known, sent.whole == known.id, "left").select("whole", "bundle", F.coalesce("component", "whole").alias("component"))
+    parts = (members.groupBy("bundle", "component").agg(F.count("whole").alias("sets")).groupBy("bundle")
+             .agg(F.max(F.struct("sets", "component")).alias("main"), F.sum("sets").alias("sets"), F.count("component").alias("parts")).where("parts > 1"))
+    blocks = [F.ceil(2 * size / BUNDLE_SETS).cast("int").alias(name)
+              for size, name in ((F.col("main.sets"), "inner"), (F.col("sets") - F.col("main.sets"), "outer"))]
+    small = (F.col("sets") <= BUNDLE_SETS).alias("small")
+    rows = members.join(parts.select("bundle", F.col("main.component").alias("main"), small, *blocks), "bundle")
+    own = F.pmod(F.xxhash64("whole"), F.when(F.col("component") == F.col("main"), F.col("inner")).otherwise(F.col("outer"))).cast("int")
+    rows = rows.withColumn("own", own)
+
+    def each(blocks: str, name) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.col(blocks) - 1), name)
+
+    within = each("outer", lambda k: F.xxhash64("bundle", F.lit(0), F.least("own", k), F.greatest("own", k)))
+    to_main = each("inner", lambda k: F.xxhash64("bundle", F.lit(1), "own", k))
+    to_others = each("outer", lambda k: F.xxhash64("bundle", F.lit(1), k, "own"))
+    names = (F.when(F.col("small"), F.array("bundle")).when(F.col("component") == F.col("main"), to_others)
+             .otherwise(F.concat(within, to_main)))
+    return rows.select("whole", F.explode(names).alias("bundle"))
+
+
 def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
     """Group documents by n-gram similarity: (id_col, n_shingles, component_id), one row per row of `docs`.
 
@@ -271,19 +309,13 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     likely = met.join(met.groupBy("whole").agg(enough.alias("enough")).where("enough").select("whole"), "whole").select("whole", "gram").checkpoint()
     bundles = likely.groupBy("gram").agg(F.min("whole").alias("bundle"), F.max("whole").alias("most")).where("bundle != most").select("gram", "bundle")
     sent = likely.join(bundles, "gram").select("whole", "bundle").distinct().checkpoint()
-    crowded = (sent.groupBy("bundle").count().where(F.col("count") > BUNDLE_SETS)
-               .select("bundle", F.ceil(2 * F.col("count") / BUNDLE_SETS).cast("int").alias("blocks")))
-    block = F.pmod(F.xxhash64("whole"), F.col("blocks")).cast("int")
-    other = F.explode(F.when(F.col("blocks").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    placed = (sent.join(broadcast_if_small(crowded), "bundle", "left")
-              .withColumn("block", F.coalesce(block, F.lit(0))).withColumn("other", other)
-              .select("whole", F.xxhash64("bundle", F.least("block", "other"), F.greatest("block", "other")).alias("bundle")))
-    wanted = (placed.groupBy("whole").agg(F.collect_list("bundle").alias("bundles"))
-              .join(sets.select("whole", "one.text_key"), "whole"))
-    links = (rows.join(broadcast_if_small(wanted, WANTED_ROWS), "text_key").select("text", "whole", "bundles")
-             .mapInArrow(_sets(n), "whole long, bundles array<long>, grams binary")
-             .select("whole", "grams", F.explode("bundles").alias("bundle"))
-             .repartition("bundle").sortWithinPartitions("bundle", "whole").mapInArrow(_bundle_links(percent), "a long, b long"))
+
+    # Large groups of near copies are linked within one bundle first. What that connects need not meet again elsewhere.
+    crowds = sent.groupBy("bundle").agg(F.count("whole").alias("sets")).where(F.col("sets") > CROWD_SETS)
+    home = sent.join(crowds, "bundle").groupBy("whole").agg(F.min(F.struct("bundle", "sets")).alias("home"))
+    part = F.pmod(F.xxhash64("whole"), F.ceil(F.col("home.sets") / BUNDLE_SETS))
+    first = _search(rows, sets, home.select("whole", F.xxhash64("home.bundle", part).alias("bundle")), n, percent).checkpoint()
+    links = first.union(_search(rows, sets, _unconnected(sent, components(first)), n, percent))
 
     grouped = components(links).withColumnRenamed("id", "whole")
     classes = sets.select("whole", "one.row_key").join(grouped, "whole", "left").withColumn("component", F.coalesce("component", "whole"))
