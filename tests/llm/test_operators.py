@@ -1,13 +1,16 @@
 """Operators on small made-up rows: odd values, clashing column names, brute force and round trips."""
 
 import os
+import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from encore.llm import byte_pairs, chat, language, mixing, quality, toxicity, urls, vectors
 
@@ -51,6 +54,34 @@ def test_url_rules_and_mined_rules(spark):
                    4: ("", "", None, "allow"), 5: ("bad.org", "/spam/7", None, "block"), 6: ("good.org", "/news/7", None, "allow")}
 
 
+def test_rare_bad_site_on_many_subdomains(spark):
+    """Invented URLs: 24 of 3,024 are bad, all on subdomains of one site."""
+    seen = [(f"http://s{i % 7}.example.com/en/{i}", False) for i in range(3000)] + [(f"http://h{i}.pills.example.com/en/{i}", True) for i in range(24)]
+    pages = spark.createDataFrame([(1, "http://new.pills.example.com/en/1"), (2, "http://new.example.com/en/1")], "page_id long, url string")
+    got = urls.judge_urls(pages, [], spark.createDataFrame(seen, "url string, bad boolean")).collect()
+    assert {r.page_id: r.verdict for r in got} == {1: "block", 2: "allow"}
+
+
+def test_mined_rules_equal_all_patterns(spark):
+    """Invented URLs, judged by every combination of their tokens."""
+    rng = random.Random(4)
+    made = [f"{rng.choice(['http', 'https'])}://{rng.choice(['', 'm.', 'www.'])}{rng.choice(['a.x.org', 'b.x.org', 'c.net'])}/{rng.choice(['en', 'de'])}/{i}{rng.choice(['', '?p=1&q=z'])}" for i in range(260)]
+    seen = spark.createDataFrame([(u, rng.random() < (0.8 if "b.x" in u else 0.3)) for u in made[:200]], "url string, bad boolean")
+    times = Counter()
+    for row in seen.select(urls.url_tokens(F.col("url")).alias("tokens"), "bad").collect():
+        times.update((p, row.bad) for k in range(1, len(row.tokens) + 1) for p in combinations(sorted(row.tokens), k))
+    pages = spark.createDataFrame(list(enumerate(made + ["http://z.c.net/fr/1?q=2", "https://x.org"])), "page_id long, url string")
+    got = {r.page_id: (r.verdict, r.confidence) for r in urls.judge_urls(pages, [], seen).collect()}
+    for row in pages.select("page_id", urls.url_tokens(F.col("url")).alias("tokens")).collect():
+        best = (0, 0, True)
+        for k in range(1, len(row.tokens) + 1):
+            for p in combinations(sorted(row.tokens), k):
+                for bad in (True, False):
+                    if times[p, bad] >= 20 and 2 * times[p, bad] >= times[p, True] + times[p, False]:
+                        best = max(best, (times[p, bad] / (times[p, True] + times[p, False]), k, not bad))
+        assert got[row.page_id] == ("allow" if best[2] else "block", pytest.approx(best[0]))
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     rows = [(i, [float(x) for x in rng.normal(size=5).round(1)]) for i in range(90)] + [(90, None), (91, []), (92, [1.0, None]), (93, [float("nan")]), (94, [2.0]), (95, [2.0])]
