@@ -247,7 +247,7 @@ def _bundle_links(percent: int):
 
 def _search(rows: DataFrame, sets: DataFrame, placed: DataFrame, n: int, percent: int) -> DataFrame:
     """Links (a, b) between sets that `placed` (whole, bundle) puts into a common bundle."""
-    wanted = placed.groupBy("whole").agg(F.collect_list("bundle").alias("bundles")).join(sets.select("whole", "one.text_key"), "whole")
+    wanted = placed.groupBy("whole").agg(F.collect_list("bundle").alias("bundles")).join(sets.select("whole", "text_key"), "whole")
     return (rows.join(broadcast_if_small(wanted, WANTED_ROWS), "text_key").select("text", "whole", "bundles")
             .mapInArrow(_sets(n), "whole long, bundles array<long>, grams binary")
             .select("whole", "grams", F.explode("bundles").alias("bundle"))
@@ -286,7 +286,7 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Words are runs of non-white-space with A-Z in lower case. Two documents
     link when 100 * intersection >= percent * union of their n-gram sets;
-    component_id is the smallest id that links lead to. A document without
+    component_id is the smallest id, nulls aside, that links lead to. A document without
     words (or with a null text) has no n-grams and no links. Equal sets are
     compared once, however many documents have them. N-grams are 64-bit hashes.
     """
@@ -295,7 +295,7 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     row_type = docs.schema[id_col].dataType.simpleString()
     signed = rows.mapInArrow(_prefixes(n, percent, order), f"row_key {row_type}, text_key long, n_shingles long, whole long, prefix array<long>").checkpoint()
 
-    sets = signed.where("whole is not null").groupBy("whole").agg(F.min(F.struct("row_key", "text_key")).alias("one"))
+    sets = signed.where("whole is not null").groupBy("whole").agg(F.min("row_key").alias("row_key"), F.min("text_key").alias("text_key"))
     grams = signed.where("whole is not null").dropDuplicates(["whole"]).select("whole", F.col("n_shingles").alias("size"), F.explode("prefix").alias("gram"))
     several = grams.groupBy("gram").agg(F.min("whole").alias("least"), F.max("whole").alias("most")).where("least != most").select("gram")
     # Sets that reach the threshold have sizes of the same or neighbouring bands.
@@ -318,7 +318,7 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     links = first.union(_search(rows, sets, _unconnected(sent, components(first)), n, percent))
 
     grouped = components(links).withColumnRenamed("id", "whole")
-    classes = sets.select("whole", "one.row_key").join(grouped, "whole", "left").withColumn("component", F.coalesce("component", "whole"))
+    classes = sets.select("whole", "row_key").join(grouped, "whole", "left").withColumn("component", F.coalesce("component", "whole"))
     smallest = classes.groupBy("component").agg(F.min("row_key").alias("component_id"))
     names = classes.join(smallest, "component").select("whole", "component_id")
     return (signed.join(names, "whole", "left")

@@ -54,6 +54,12 @@ def test_links_match_brute_force(spark, monkeypatch, bundle_sets):
     assert got == linked(rows, 3, 90)
 
 
+def test_copies_without_id_stay_in_their_group(spark):
+    docs = spark.createDataFrame([(None, "a b c d"), (7, "a b c d"), (5, "A b c  d"), (None, "other words here")], "doc_id long, text string")
+    got = Counter(map(tuple, jaccard.link_similar(docs, n=3, percent=90).select("doc_id", "component_id").collect()))
+    assert got == Counter([(None, 5), (7, 5), (5, 5), (None, None)])
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard.link_similar(docs).count() == 0
