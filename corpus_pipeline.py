@@ -28,8 +28,11 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group that shares four fifths of its five-word shingles."""
-    copies = jaccard.link_similar(docs, n=5, percent=80).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    # An id can have several texts or be missing, so the text's hash is part of the key; missing ids come last.
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    rows = docs.withColumn("key", key)
+    copies = jaccard.link_similar(rows, id_col="key", n=5, percent=80).where("key != component_id").select("key").distinct()
+    return rows.join(copies, "key", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +48,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents so that each source comes near its share of the mix."""
     mixed = mixing.mix_sources(docs, jobs.MIX_WEIGHTS)
     times = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
-    copies = mixed.groupBy("doc_id", "text_hash").agg(F.max(times).alias("times")).where("times > 0")
-    return (docs.withColumn("text_hash", F.xxhash64("text")).join(copies, ["doc_id", "text_hash"])
+    copies = (mixed.groupBy(F.col("doc_id").alias("taken_id"), F.col("text_hash").alias("taken_hash"))
+              .agg(F.max(times).alias("times")).where("times > 0"))
+    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("taken_id")) & (F.xxhash64("text") == F.col("taken_hash")))
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times")))).select(docs.columns))
 
 
