@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm import arrays
-from encore.llm.samples import bounded_sample
+from encore.llm.samples import distinct_sample
 
 HIDDEN, WINDOW = 8, 64
 UNKNOWN = "und"
@@ -147,9 +147,9 @@ def _fit(windows_each: int, steps: int):
 
 
 def fit(labelled: DataFrame, limit: int = 4_000, steps: int = 250) -> Network | None:
-    """A network from (text, lang), trained in one task on about `limit` texts; None if there is no text with a language."""
+    """A network from (text, lang), trained in one task on about `limit` different texts; None if there is no text with a language."""
     known = labelled.where("lang is not null and length(text) > 0").select("text", "lang")
-    rows = bounded_sample(known, "text", limit).orderBy(F.xxhash64("text")).coalesce(1)
+    rows = distinct_sample(known, "text", limit).orderBy(F.xxhash64("text"), "lang").coalesce(1)
     found = rows.mapInArrow(_fit(8, steps), "labels array<string>, weights array<array<double>>").collect()
     if not found:
         return None

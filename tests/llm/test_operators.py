@@ -12,7 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from encore.llm import byte_pairs, chat, language, mixing, quality, toxicity, urls, vectors
+from encore.llm import byte_pairs, chat, language, mixing, quality, samples, toxicity, urls, vectors
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -125,6 +125,13 @@ def test_toxicity_finds_a_phrase_in_new_texts(spark, docs):
     assert wrong < 10 and toxicity.score(docs, weights).where("score between 0 and 1").count() == len(TEXTS)
 
 
+def test_sample_takes_equal_texts_once(spark):
+    rows = spark.range(9000).selectExpr("if(id < 6000, concat('copy', id % 3), concat('text', id)) as text", "'x' as lang")
+    drawn = samples.distinct_sample(rows, "text", 1000)
+    assert drawn.distinct().count() == drawn.count() and 850 < drawn.count() < 1150
+    assert samples.distinct_sample(rows, "text", 5000).count() == 3003
+
+
 def test_language_slopes_and_odd_texts(docs):
     network = language.Network(["a", "b"])
     network.weights = [w.astype(np.float64) for w in network.weights]
