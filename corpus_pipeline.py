@@ -15,15 +15,17 @@ from pyspark.sql import functions as F
 from encore.llm import byte_pairs, jaccard, jobs, language, mixing, repeats
 from encore.sources.workspace import shared_dir
 
-#: Below this mean probability, a text is in none of the languages.
-LEAST_SCORE = 0.3
+#: How far from chance among the languages (0) to certainty (1) the mean probability of a text in one of them is at least.
+LEAST_CERTAINTY = 0.33
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those that look like no language."""
     rows = docs.select(F.struct("*").alias("row"), "text")
-    named = language.identify(rows, jobs.language_network(docs), id_col="row")
-    return named.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select("row.*")
+    network = jobs.language_network(docs)
+    chance = 1 / len(network.labels) if network else 1
+    named = language.identify(rows, network, id_col="row")
+    return named.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= chance + LEAST_CERTAINTY * (1 - chance))).select("row.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,9 @@
 """Stages of the corpus pipeline on small made-up documents."""
 
+import numpy as np
+
 import corpus_pipeline
+from encore.llm import jobs, language
 
 
 def texts(rows):
@@ -21,3 +24,12 @@ def test_mix_keeps_documents_without_id(spark):
     rows = [(i if i % 2 else None, " ".join(f"w{i}x{k}" for k in range(320)), "s") for i in range(8)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     assert texts(corpus_pipeline.mix_sources(spark, docs, "")) == {r[:2] for r in rows}
+
+
+def test_texts_near_chance_are_in_no_language(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "some words"), (2, "12 34")], "doc_id long, text string")
+    for odds, kept in ((0, set()), (0.5, set()), (3, {1})):
+        network = language.Network(["a", "b"])
+        network.weights[2][:], network.weights[3][:] = 0, np.array([odds, 0])
+        monkeypatch.setattr(jobs, "language_network", lambda docs, network=network: network)
+        assert {i for i, _ in texts(corpus_pipeline.identify_languages(spark, docs, ""))} == kept
