@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import byte_pairs, chat, jaccard, language, mixing, quality, repeats, toxicity, urls, vectors
+from encore.llm import byte_pairs, chat, jaccard, language, manifest, mixing, quality, repeats, resampling, secret_scan, toxicity, urls, vectors
 
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 MIX_WEIGHTS = [3.0, 1.0, 2.0]
@@ -117,3 +117,33 @@ def identify_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Language of every document."""
     docs = _documents(spark, sf_dir).select("doc_id", "text", "lang")
     return language.identify(docs, language_network(docs)).select("doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def find_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Credentials in every document: how many of the three general kinds there are, and where all of them stand."""
+    found = secret_scan.find_secrets(_documents(spark, sf_dir))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("secrets", lambda s: s.kind.isin(*kinds))
+    general = [r.kind for r in secret_scan.RULES[:3]]
+    return found.select("doc_id", *[F.size(of(k)).cast("long").alias(f"n_{k}") for k in general],
+                        F.sha2(listed(of(*general)), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def resample_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark's texts."""
+    return resampling.resample(_documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def verify_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Manifest of all documents, and whether it notices that half of them have lost their line breaks."""
+    docs = _documents(spark, sf_dir)
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, manifest.leaf_hash([*fields, F.replace("text", F.lit("\n"), F.lit(""))]))
+    proofs = manifest.build_manifest(docs.select("source", F.col("doc_id").alias("id"), manifest.leaf_hash([*fields, F.col("text")]).alias("leaf"), changed.alias("claimed")))
+    siblings = F.array_join(F.zip_with("before", "after", F.concat), "")
+    return proofs.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
