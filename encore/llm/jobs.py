@@ -144,6 +144,6 @@ def verify_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
     changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, manifest.leaf_hash([*fields, F.replace("text", F.lit("\n"), F.lit(""))]))
     proofs = manifest.build_manifest(docs.select("source", F.col("doc_id").alias("id"), manifest.leaf_hash([*fields, F.col("text")]).alias("leaf"), changed.alias("claimed")))
-    siblings = F.array_join(F.zip_with("before", "after", F.concat), "")
+    siblings = F.array_join(F.zip_with("before", "after", lambda a, b: F.concat(a, b)), "")
     return proofs.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
                          "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
