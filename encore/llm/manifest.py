@@ -19,8 +19,8 @@ from encore.functions.indexing import dense_index
 from encore.functions.joins import broadcast_if_small
 
 FAN, BLOCK_LEVELS = 3, 8
-#: Up to so many sources are sent to every task.
-SOURCES = 200_000
+#: Tables of up to so many sources or outer nodes are sent to every task; larger ones have a part for each so many.
+NODES = 100_000
 
 
 def leaf_hash(values: list[Column]) -> Column:
@@ -72,19 +72,25 @@ def _prove(leaves: pd.DataFrame, outer: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"id": leaves.id, "leaf": leaves.leaf, "subroot": top.subroot, "root": top.root, "before": befores, "after": afters, "folded_root": folded})
 
 
-def _outer_nodes(blocks: DataFrame, trees: int, most_blocks: int) -> DataFrame:
-    """(tree, block, subroot, root, before, after) from superblock roots (tree, block, blocks, node): what stands beside the way from each to the root."""
-    none = F.array().cast("array<string>")
+def _outer_nodes(blocks: DataFrame, count: int, trees: int, most_blocks: int) -> DataFrame:
+    """(tree, block, subroot, root, before, after): what stands beside the way from each superblock's root to the last root.
+
+    `blocks` are `count` superblock roots (tree, block, blocks, node) of `trees` trees with up to `most_blocks` each.
+    """
+    none, parts = F.array().cast("array<string>"), 1 + count // NODES
+    small = F.broadcast if count <= NODES else lambda nodes: nodes
+    blocks = blocks.checkpoint().coalesce(parts)
     ways = blocks.select("tree", "block", F.col("tree").alias("at_tree"), F.col("block").alias("at"), none.alias("before"), none.alias("after"))
     nodes = blocks.select(F.col("tree").alias("at_tree"), F.col("block").alias("place"), F.col("blocks").alias("width"), "node")
 
     def climb(ways: DataFrame, nodes: DataFrame, levels: int) -> tuple[DataFrame, DataFrame]:
         for _ in range(levels):
             up = F.floor(F.col("place") / FAN)
-            runs = nodes.groupBy("at_tree", up.alias("parent"), "width").agg(F.sort_array(F.collect_list(F.struct("place", "node"))).node.alias("run")).checkpoint()
+            run = F.sort_array(F.collect_list(F.struct("place", "node"))).node
+            runs = nodes.groupBy("at_tree", up.alias("parent"), "width").agg(run.alias("run")).coalesce(parts).checkpoint()
             one, many = F.col("at") % FAN, F.col("width") > 1  # a tree with one node left waits for the others
             before, after = (F.array(F.array_join(part, "")) for part in (F.slice("run", F.lit(1), one), F.slice("run", one + 2, F.lit(FAN))))
-            ways = ways.withColumn("parent", F.floor(F.col("at") / FAN)).join(runs, ["at_tree", "parent"]).select(
+            ways = ways.withColumn("parent", F.floor(F.col("at") / FAN)).join(small(runs), ["at_tree", "parent"]).select(
                 "tree", "block", "at_tree", F.col("parent").alias("at"),
                 F.when(many, F.concat("before", before)).otherwise(F.col("before")).alias("before"),
                 F.when(many, F.concat("after", after)).otherwise(F.col("after")).alias("after"))
@@ -94,10 +100,12 @@ def _outer_nodes(blocks: DataFrame, trees: int, most_blocks: int) -> DataFrame:
         return ways, nodes
 
     ways, subroots = climb(ways, nodes, _levels(most_blocks))
-    top = subroots.select(F.lit(-1).cast("long").alias("at_tree"), F.col("at_tree").alias("place"), F.lit(trees).cast("long").alias("width"), "node")
-    ways, root = climb(ways.withColumn("at", F.col("at_tree")).withColumn("at_tree", F.lit(-1).cast("long")), top, _levels(trees))
-    return (ways.join(subroots.select(F.col("at_tree").alias("tree"), F.col("node").alias("subroot")), "tree")
-            .join(root.select("at_tree", F.col("node").alias("root")), "at_tree").select("tree", "block", "subroot", "root", "before", "after"))
+    last = F.lit(-1).cast("long")
+    top = subroots.select(last.alias("at_tree"), F.col("at_tree").alias("place"), F.lit(trees).cast("long").alias("width"), "node")
+    ways, root = climb(ways.withColumn("at", F.col("at_tree")).withColumn("at_tree", last), top, _levels(trees))
+    found = root.first()
+    subroots = subroots.select(F.col("at_tree").alias("tree"), F.col("node").alias("subroot"))
+    return ways.join(small(subroots), "tree").select("tree", "block", "subroot", F.lit(found and found.node).cast("string").alias("root"), "before", "after")
 
 
 def build_manifest(rows: DataFrame, block_levels: int = BLOCK_LEVELS) -> DataFrame:
@@ -111,13 +119,13 @@ def build_manifest(rows: DataFrame, block_levels: int = BLOCK_LEVELS) -> DataFra
     numbered = dense_index(rows, [F.asc_nulls_first("source"), F.asc_nulls_first("id"), F.asc("leaf"), F.asc("claimed")], "number")
     sizes = numbered.groupBy("source").agg(F.min("number").alias("first"), F.count(F.lit(1)).alias("size"))
     trees = dense_index(sizes, [F.asc("first")], "tree").withColumnRenamed("source", "tree_source").checkpoint()
-    count, largest = trees.agg(F.count(F.lit(1)), F.coalesce(F.max("size"), F.lit(0))).first()
     place, block = F.col("number") - F.col("first"), FAN**block_levels
+    blocks = F.ceil(F.col("size") / block)
+    counts = trees.agg(F.coalesce(F.sum(blocks), F.lit(0)), F.count(F.lit(1)), F.coalesce(F.max(blocks), F.lit(0))).first()
     inner = F.size(F.filter(F.array(*[F.lit(FAN**k) for k in range(block_levels)]), lambda n: n < F.col("size")))
-    leaves = numbered.join(broadcast_if_small(trees, SOURCES), F.col("source").eqNullSafe(F.col("tree_source"))).select(
+    leaves = numbered.join(broadcast_if_small(trees, NODES), F.col("source").eqNullSafe(F.col("tree_source"))).select(
         "tree", F.floor(place / block).alias("block"), place.alias("place"), inner.alias("inner"), "id", "leaf", "claimed")
     roots = leaves.select("tree", "block", "place", "inner", "leaf").groupBy("tree", "block").applyInPandas(_block_root, "tree long, block long, node string")
-    blocks = roots.join(broadcast_if_small(trees, SOURCES), "tree").select("tree", "block", F.ceil(F.col("size") / block).alias("blocks"), "node").checkpoint()
-    outer = _outer_nodes(blocks, count, -(-largest // block))
+    outer = _outer_nodes(roots.join(broadcast_if_small(trees, NODES), "tree").select("tree", "block", blocks.alias("blocks"), "node"), *counts)
     return leaves.groupBy("tree", "block").cogroup(outer.groupBy("tree", "block")).applyInPandas(
         _prove, f"id {rows.schema['id'].dataType.simpleString()}, leaf string, subroot string, root string, before array<string>, after array<string>, folded_root string")
