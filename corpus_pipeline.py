@@ -20,25 +20,32 @@ LEAST_CERTAINTY = 0.33
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those that look like no language."""
-    rows = docs.select(F.struct("*").alias("row"), "text")
+    """Drop documents without letters, null and empty texts among them, and those that look like no language."""
+    rows = docs.where(F.col("text").rlike(r"\p{L}")).select(F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), "text")
     network = jobs.language_network(docs)
     chance = 1 / len(network.labels) if network else 1
-    named = language.identify(rows, network, id_col="row")
-    return named.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= chance + LEAST_CERTAINTY * (1 - chance))).select("row.*")
+    named = language.identify(rows, network, id_col="row", keep_text=True)
+    sure = (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= chance + LEAST_CERTAINTY * (1 - chance))
+    return named.where(sure).select("row.*", "text").select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares four fifths of its five-word shingles."""
+    """Keep the document with the smallest id of each group that shares four fifths of its five-word shingles.
+
+    Null and texts without words are like no other. Of rows with equal id and text one stays.
+    """
     # An id can have several texts or be missing, so the text's hash is part of the key; missing ids come last.
     key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    rows = docs.withColumn("key", key)
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"), "text")
     copies = jaccard.link_similar(rows, id_col="key", n=5, percent=80).where("key != component_id").select("key").distinct()
-    return rows.join(copies, "key", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    return rows.drop("text").join(copies, "key", "left_anti").dropDuplicates(["key"]).select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 200 bytes and more that occur again, with characters that a cut has split; drop texts that this empties."""
+    """Cut passages of 200 bytes and more that occur again, with characters that a cut has split.
+
+    Texts that this empties go; those that were empty or null before stay, as empty ones.
+    """
     cut = repeats.remove_repeats(docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), "text"), id_col="row")
     kept = F.col("kept").cast("string")
     text = F.when(F.col("n_removed") == 0, kept).otherwise(F.replace(F.make_valid_utf8(kept), F.lit("�"), F.lit("")))
@@ -47,17 +54,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop documents so that each source comes near its share of the mix."""
+    """Repeat or drop documents so that each source comes near its share of the mix; those without words go."""
     mixed = mixing.mix_sources(docs, jobs.MIX_WEIGHTS)
     times = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
     copies = (mixed.groupBy(F.col("doc_id").alias("taken_id"), F.col("text_hash").alias("taken_hash"))
               .agg(F.max(times).alias("times")).where("times > 0"))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("taken_id")) & (F.xxhash64("text") == F.col("taken_hash")))
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times")))).select(docs.columns))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("row_id"), F.xxhash64("text").alias("row_hash"))
+    return (rows.join(copies, F.col("row_id").eqNullSafe(F.col("taken_id")) & (F.col("row_hash") == F.col("taken_hash")))
+            .select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every document; an empty text has none."""
     return byte_pairs.encode(docs, jobs.ranks_file())
 
 

@@ -17,6 +17,8 @@ from encore.llm import arrays
 from encore.llm.samples import distinct_sample
 
 HIDDEN, WINDOW = 8, 64
+#: Windows whose states are in memory at once, however long a text is.
+POOLED = 4096
 UNKNOWN = "und"
 
 
@@ -116,13 +118,16 @@ class Network:
         """Mean probabilities (row, language) over all bytes of each text; zeros for an empty one."""
         data, offsets = arrays.text_bytes(texts)
         windows = -(-np.diff(offsets) // WINDOW)
-        row = np.repeat(np.arange(len(windows)), windows)
-        starts = offsets[row] + WINDOW * (np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows))
-        at = starts[:, None] + np.arange(WINDOW)
-        inside = at < offsets[row + 1][:, None]
-        text = np.where(inside, np.r_[data, np.zeros(WINDOW, np.uint8)][at], 0)
-        by_window = np.einsum("twk,wt->wk", self.label(self.states(np.ascontiguousarray(text.T))), inside.astype(np.float32))
-        sums = np.stack([np.bincount(row, column, len(windows)) for column in by_window.T], 1)
+        rows = np.repeat(np.arange(len(windows)), windows)
+        starts = offsets[rows] + WINDOW * (np.arange(len(rows)) - np.repeat(np.cumsum(windows) - windows, windows))
+        sums = np.zeros((len(windows), len(self.labels)))
+        for first in range(0, len(rows), POOLED):
+            row = rows[first : first + POOLED]
+            at = starts[first : first + POOLED, None] + np.arange(WINDOW)
+            inside = at < offsets[row + 1][:, None]
+            text = np.where(inside, data[np.minimum(at, len(data) - 1)], 0)
+            by_window = np.einsum("twk,wt->wk", self.label(self.states(np.ascontiguousarray(text.T))), inside.astype(np.float32))
+            np.add.at(sums, row, by_window)
         return sums / np.maximum(1, np.diff(offsets))[:, None]
 
 
@@ -157,10 +162,11 @@ def fit(labelled: DataFrame, limit: int = 4_000, steps: int = 250) -> Network |
     return Network(empty.labels, [np.array(w, np.float32).reshape(e.shape) for w, e in zip(found[0].weights, empty.weights)])
 
 
-def identify(docs: DataFrame, network: Network | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def identify(docs: DataFrame, network: Network | None, id_col: str = "doc_id", text_col: str = "text", keep_text: bool = False) -> DataFrame:
     """(id_col, lang_pred, score) for each row: the language with the highest mean probability over all bytes.
 
-    A text that is null or has no letter is UNKNOWN with score 0, as is every text without a network.
+    A text that is null or has no letter is UNKNOWN with score 0, as is every text without a network. With
+    `keep_text`, column `text` comes last; it is null where a text has no letter.
     """
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
@@ -171,8 +177,9 @@ def identify(docs: DataFrame, network: Network | None, id_col: str = "doc_id", t
                 pooled = network.pool(part.column("text")) if network else np.zeros((part.num_rows, 1))
                 best, score = pooled.argmax(1), pooled.max(1)
                 names = [network.labels[k] if s > 0 else UNKNOWN for k, s in zip(best, score)]
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(names, pa.string()), pa.array(np.minimum(1, score).astype(np.float64))], names=["id", "lang_pred", "score"])
+                columns = [part.column("id"), pa.array(names, pa.string()), pa.array(np.minimum(1, score).astype(np.float64))]
+                yield pa.RecordBatch.from_arrays(columns + [part.column("text")] * keep_text, names=["id", "lang_pred", "score"] + ["text"] * keep_text)
 
     text = F.when(F.col(text_col).rlike(r"\p{L}"), F.col(text_col))
     return (docs.select(F.col(id_col).alias("id"), text.alias("text"))
-            .mapInArrow(run, f"id {docs.schema[id_col].dataType.simpleString()}, lang_pred string, score double").withColumnRenamed("id", id_col))
+            .mapInArrow(run, f"id {docs.schema[id_col].dataType.simpleString()}, lang_pred string, score double{', text string' * keep_text}").withColumnRenamed("id", id_col))
