@@ -1,13 +1,11 @@
 """Affinity ranking: in what order should a user see the accounts they follow?
 
 The edge feature table joins the cleaned follow graph to source flags,
-creator activity and windowed clicks. Followee-keyed inputs are joined while
-the raw edges are partitioned by followee, then the edges are aggregated per
-pair; pair-keyed inputs then join on that same partitioning, so the edge
-table is shuffled twice however many inputs it meets. A hot followee (one
-account followed by a large share of users) is split by adaptive skew-join
-handling, and its rows are pre-aggregated per map task by the pair
-aggregation's partial step.
+creator activity and windowed clicks. All that is known of a followee is first
+put into one row, which the raw edges meet in a single join; then the edges are
+aggregated per pair, and pair-keyed inputs join on that same partitioning. So
+the edge table is shuffled twice however many inputs it meets. The edges of an
+account that a large share of users follow are dealt over several tasks.
 """
 
 from __future__ import annotations
@@ -23,7 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.functions.joins import broadcast_if_small
+from encore.functions.joins import HOT_KEY_ROWS, salted_join
 from encore.functions.lists import explode_entries
 from encore.functions.parse import MS_PER_DAY, before_colon, positive_int, trimmed_int, whole_days
 from encore.operators import catalog, engagement, graph, logs
@@ -50,10 +48,8 @@ NO_ACTIVITY_SIZE, NO_ACTIVITY_DIST = 0, 108
 
 
 def _artist_flags(artists: DataFrame) -> DataFrame:
-    return broadcast_if_small(artists.select(
-        F.col("userid").alias("friendid"), F.lit(1).alias("from_artist"),
-        F.when(F.col("tag") == "star", 1).otherwise(0).alias("from_star"),
-    ))
+    return artists.groupBy(F.col("userid").alias("friendid")).agg(
+        F.lit(1).alias("from_artist"), F.max(F.when(F.col("tag") == "star", 1).otherwise(0)).alias("from_star"))
 
 
 def played_artist_pairs(packed: DataFrame, artists: DataFrame) -> DataFrame:
@@ -67,22 +63,22 @@ def played_artist_pairs(packed: DataFrame, artists: DataFrame) -> DataFrame:
         "userid", F.col("creatorid").alias("friendid")).distinct()
 
 
-def edge_base(t: Tables, run_day: dt.date, with_activity: bool = True) -> DataFrame:
+def edge_base(t: Tables, run_day: dt.date, with_activity: bool = True, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Active-followee edges, one row per pair: createtime, time_dist, the
     followee-keyed flags and (optionally) creator activity, and from_phone."""
     as_of_ms, as_of_s = epoch_ms(as_of_for(run_day)), epoch_s(as_of_for(run_day))
     raw = t.follow_edges.where(F.col("friendid").isNotNull()).select("userid", "friendid", "createtime")
-    raw = graph.keep_active_followees(raw, t.accounts)
-    raw = raw.join(_artist_flags(t.artists), "friendid", "left")
+    followees = graph.active_accounts(t.accounts).distinct().withColumnRenamed("userid", "friendid").join(
+        _artist_flags(t.artists), "friendid", "left")
     aggs = [F.min("createtime").alias("createtime"), F.max("from_artist").alias("from_artist"),
             F.max("from_star").alias("from_star")]
     if with_activity:
         eng = t.post_engagement
         activity = engagement.creator_activity(engagement.post_engagers(eng, as_of_s), eng, as_of_s).select(
             F.col("creatorid").alias("friendid"), F.col("size").alias("evt_size"), "evt_dist")
-        raw = raw.join(activity, "friendid", "left")
+        followees = followees.join(activity, "friendid", "left")
         aggs += [F.max("evt_size").alias("evt_size"), F.max("evt_dist").alias("evt_dist")]
-    edges = raw.groupBy("userid", "friendid").agg(*aggs).withColumn(
+    edges = salted_join(raw, followees, "friendid", ["userid"], hot_rows=hot_rows).groupBy("userid", "friendid").agg(*aggs).withColumn(
         "time_dist", whole_days(F.lit(as_of_ms), F.col("createtime"), MS_PER_DAY))
     phone = graph.phone_contact_pairs(t.contacts).withColumn("from_phone", F.lit(1))
     return edges.join(phone, ["userid", "friendid"], "left")

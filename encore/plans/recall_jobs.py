@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.functions.joins import HOT_KEY_ROWS, salted_join
 from encore.functions.lists import owner_lists
 from encore.functions.parse import trimmed_int
 from encore.functions.ranking import rank_within
@@ -20,9 +21,8 @@ from encore.functions.serving import reasons_payload
 from encore.operators import catalog, logs, recall
 from encore.plans import catalog_jobs, list_jobs, log_reports
 from encore.plans.defaults import RUN_DAY
-from encore.sources.sinks import materialize, write_serving_text, write_snapshot, write_tsv
+from encore.sources.sinks import write_serving_text, write_snapshot, write_tsv
 from encore.sources.tables import Tables
-from encore.sources.workspace import job_dir
 from encore.functions.lists import pack
 
 
@@ -87,15 +87,18 @@ def song_channel(t: Tables, run_day: dt.date, max_songs: int = 200, blocked=())
     return rows.distinct().select("userid", "creatorid", "reasonid", F.lit("s").alias("rtype"), F.lit("v1").alias("alg"))
 
 
-def follow_channel(t: Tables, run_day: dt.date, k: int = 20) -> DataFrame:
+def follow_channel(t: Tables, run_day: dt.date, k: int = 20, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Neighbours of the verified accounts that each user follows. The neighbour lists are cut down to
+    verified owners and recommendable creators before the follows meet them, and the followers of
+    a popular account are dealt over several tasks, each with a copy of its list."""
     verified = t.accounts.where(F.col("verified")).select(F.col("userid").alias("friendid"))
     follows = t.follow_edges.where(F.col("friendid").isNotNull()).select("userid", "friendid")
-    vfollows = follows.join(verified, "friendid", "left_semi").distinct()
     nb = neighbours(t, k).select(F.col("userid").alias("friendid"), F.col("friendid").alias("creatorid"), "alg")
-    rows = vfollows.join(nb, "friendid").select("userid", "creatorid", F.col("friendid").alias("reasonid"), "alg")
+    nb = nb.join(verified, "friendid", "left_semi").join(_official(t), "creatorid", "left_anti")
+    rows = salted_join(follows, nb, "friendid", ["userid"], hot_rows=hot_rows).select(
+        "userid", "creatorid", F.col("friendid").alias("reasonid"), "alg")
     rows = rows.where(F.col("creatorid") != F.col("userid"))
     rows = rows.join(follows.select("userid", F.col("friendid").alias("creatorid")), ["userid", "creatorid"], "left_anti")
-    rows = rows.join(_official(t), "creatorid", "left_anti")
     fatigue = recall.recent_feedback_pairs(logs.card_feedback(t.action_log), run_day)
     rows = rows.join(fatigue, ["userid", "creatorid"], "left_anti")
     return rows.distinct().select("userid", "creatorid", "reasonid", F.lit("u").alias("rtype"), "alg")
@@ -173,8 +176,7 @@ def follow_training_sets(spark: SparkSession, data_dir: str, out_dir: str | None
     """Follows of verified accounts as implicit ratings, with each pair's
     place in the user's follow sequence. Writes ratings as TSV and one
     comma-joined account sequence per user."""
-    home = job_dir(spark, "follow_training_sets", data_dir, out_dir)
-    pairs = materialize(verified_follows(Tables(spark, data_dir), blocked), f"{home}/follows")
+    pairs = verified_follows(Tables(spark, data_dir), blocked)
     out = rank_within(pairs, "userid", "first_ms", [F.col("friendid")], descending=False, pos="seq_pos").select(
         "userid", "friendid", F.lit(1.0).alias("rating"), "seq_pos")
     if out_dir:

@@ -118,6 +118,6 @@ def test_materialize_and_job_folders(spark, out_dir):
     back = materialize(df, os.path.join(out_dir, "m"))
     assert sorted(r.k for r in back.collect()) == list(range(50))
     assert path_exists(spark, os.path.join(out_dir, "m")) and not path_exists(spark, os.path.join(out_dir, "none"))
-    assert job_dir(spark, "j", "/data/a", out_dir) == out_dir.rstrip("/")
+    assert job_dir(spark, "j", "/data/a", out_dir) == out_dir.rstrip("/") + "/j"
     a, b = job_dir(spark, "j", "/data/a"), job_dir(spark, "j", "/data/b")
     assert a != b and a.endswith("/j") and job_dir(spark, "j", "/data/a/") == a
