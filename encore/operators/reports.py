@@ -43,50 +43,25 @@ def uv_ctr_report(counts: DataFrame) -> DataFrame:
     )
 
 
-def daily_user_sketches(counts: DataFrame, lg_k: int = 16) -> DataFrame:
-    """(alg, ds, users_sketch, clickers_sketch): mergeable HyperLogLog sketches
-    (2^lg_k buckets, about 0.4% relative standard error at lg_k = 16) of the
-    users shown and the users who clicked, per algorithm and day. Stored
-    once per day, they let a report over any span union sketches instead of
-    rescanning the log."""
-    return counts.groupBy("alg", "ds").agg(
-        F.hll_sketch_agg("userid", lg_k).alias("users_sketch"),
-        F.hll_sketch_agg(F.when(F.col("click") > 0, F.col("userid")), lg_k).alias("clickers_sketch"),
+def daily_user_sketches(avatar_rows: DataFrame, lg_k: int = 16) -> DataFrame:
+    """(alg, ds, users_sketch, clickers_sketch) from raw log rows (userid, alg, ds, action): mergeable
+    theta sketches of the users shown and of those who clicked, per algorithm and day.
+
+    A sketch keeps up to 2^lg_k hashed ids. Up to there its count is exact, beyond it
+    has a standard error of 0.4 % at lg_k = 16. Each task builds its own sketches, so
+    no user id is shuffled; stored once per day, they serve reports over any span.
+    """
+    return avatar_rows.groupBy("alg", "ds").agg(
+        F.theta_sketch_agg("userid", lg_k).alias("users_sketch"),
+        F.theta_sketch_agg(F.when(F.col("action") == "click", F.col("userid")), lg_k).alias("clickers_sketch"),
     )
 
 
-def uv_ctr_report_approx(counts: DataFrame, exact_below: int = 1000, lg_k: int = 16,
-                         sketches: DataFrame | None = None) -> DataFrame:
-    """uv_ctr_report with approximate distinct counts for very large logs.
-
-    Daily sketches (computed here, or passed in from storage) are unioned per
-    alg and overall in one rollup, so user ids are never shuffled for
-    de-duplication. Groups whose estimate is small are recounted exactly
-    from their own rows only; when no group is small, the exact passes meet
-    an empty side and adaptive execution drops them."""
-    rows = counts.select("alg", "userid", (F.col("click") > 0).alias("clicked"))
-    daily = daily_user_sketches(counts, lg_k) if sketches is None else sketches
-    est = daily.rollup("alg").agg(
-        F.hll_sketch_estimate(F.hll_union_agg("users_sketch")).alias("users"),
-        F.hll_sketch_estimate(F.hll_union_agg("clickers_sketch")).alias("click_users"),
-        F.grouping("alg").alias("_total"),
-    )
-    limit = int(exact_below * 1.2) + 50
-    small_algs = est.where((F.col("_total") == 0) & (F.col("users") <= limit)).select("alg")
-    exact_cols = [F.count_distinct("userid").alias("x_users"),
-                  F.count_distinct(F.when(F.col("clicked"), F.col("userid"))).alias("x_click_users")]
-    exact_algs = rows.join(small_algs, "alg", "left_semi").groupBy("alg").agg(*exact_cols).withColumn(
-        "_total", F.lit(0).cast("byte"))
-    small_total = est.where((F.col("_total") == 1) & (F.col("users") <= limit)).select(F.lit(1).alias("_one"))
-    exact_total = rows.crossJoin(F.broadcast(small_total)).agg(*exact_cols).where(F.col("x_users") > 0).select(
-        F.lit(None).cast("string").alias("alg"), "x_users", "x_click_users", F.lit(1).cast("byte").alias("_total"))
-    exact = exact_algs.select("alg", "x_users", "x_click_users", F.col("_total").cast("byte")).unionByName(exact_total)
-    out = est.join(exact, [est["_total"] == exact["_total"], est["alg"].eqNullSafe(exact["alg"])], "left").select(
-        F.when(est["_total"] == 1, F.lit(None)).otherwise(est["alg"]).cast("string").alias("alg"),
-        F.coalesce("x_users", "users").cast("bigint").alias("users"),
-        F.coalesce("x_click_users", "click_users").cast("bigint").alias("click_users"),
-    )
-    return out.withColumn("uv_ctr", F.col("click_users") / F.col("users"))
+def uv_ctr_report_approx(sketches: DataFrame, lg_k: int = 16) -> DataFrame:
+    """uv_ctr_report from daily sketches, unioned per algorithm and overall (alg null) in one rollup."""
+    users, clickers = (F.theta_sketch_estimate(F.theta_union_agg(c, lg_k)) for c in ("users_sketch", "clickers_sketch"))
+    return sketches.rollup("alg").agg(users.alias("users"), clickers.alias("click_users")).where("users > 0").select(
+        "alg", F.col("users").cast("bigint"), F.col("click_users").cast("bigint"), (F.col("click_users") / F.col("users")).alias("uv_ctr"))
 
 
 def list_length_histogram(spark: SparkSession, lengths: DataFrame, length: str = "len") -> DataFrame:

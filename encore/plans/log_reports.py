@@ -12,6 +12,7 @@ from encore.operators import logs, reports
 from encore.plans.defaults import RUN_DAY
 from encore.sources.sinks import write_snapshot
 from encore.sources.tables import Tables, read_trailing_days
+from encore.sources.workspace import job_dir
 
 DWELL_SPANS = (1, 4, 7, 15, 30)
 
@@ -79,15 +80,13 @@ def uv_ctr_report(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def uv_ctr_report_approx(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """User-level click-through over the whole log span with approximate
-    distinct counts (exact for small groups). With out_dir, the daily
-    sketches are stored one partition per day and the report unions them."""
-    counts = logs.pair_click_counts(Tables(spark, data_dir).action_log)
-    if out_dir:
-        write_snapshot(reports.daily_user_sketches(counts), f"{out_dir}/user_sketches", ["ds"])
-        sketches = spark.read.parquet(f"{out_dir}/user_sketches")
-        return reports.uv_ctr_report_approx(counts, sketches=sketches)
-    return reports.uv_ctr_report_approx(counts)
+    """User-level click-through over the whole log span with approximate distinct counts, exact up to 65,536 users.
+
+    The daily sketches are stored one partition per day, and the report unions them.
+    """
+    home = job_dir(spark, "user_sketches", data_dir, out_dir)
+    write_snapshot(reports.daily_user_sketches(logs.avatar_rows(Tables(spark, data_dir).action_log)), home, ["ds"])
+    return reports.uv_ctr_report_approx(spark.read.parquet(home))
 
 
 def page_funnel(spark: SparkSession, data_dir: str, out_dir: str | None = None,
