@@ -36,10 +36,10 @@ def explode_entries(lists: DataFrame, keep=("owner_id", "list_kind", "ds")) -> D
 
 
 def entry_id(entry) -> Column:
-    """Id of an `id` or `id:score` entry: the trimmed text before the first
-    ':' as a decimal integer, else null."""
+    """Id of an `id` or `id:score` entry: what stands before the first ':' of the
+    trimmed entry, as a decimal integer, else null (`12 :0.5` has no id)."""
     e = F.trim(F.col(entry) if isinstance(entry, str) else entry)
-    return decimal_int(F.trim(before_colon(e)))
+    return decimal_int(before_colon(e))
 
 
 def entry_score(entry) -> Column:

@@ -97,7 +97,7 @@ def remap_language_keys(text: Column, mapping=LANG_NEW_TO_OLD) -> Column:
     'null' when nothing remains."""
     m = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
     entries = F.filter(F.split(text, ","), lambda e: F.instr(e, ":") > 0)
-    mapped = F.transform(entries, lambda e: F.struct(m[F.trim(before_colon(e))].alias("k"), after_colon(e).alias("w")))
+    mapped = F.transform(entries, lambda e: F.struct(m[before_colon(e)].alias("k"), after_colon(e).alias("w")))
     kept = F.filter(mapped, lambda x: x["k"].isNotNull())
     joined = F.array_join(F.transform(kept, lambda x: F.concat(x["k"], F.lit(":"), x["w"])), ",")
     return F.when(F.size(kept) > 0, joined).otherwise(F.lit("null"))

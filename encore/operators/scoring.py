@@ -18,9 +18,9 @@ def relation_weight() -> Column:
 
 
 def follow_age_decay(time_dist: str = "time_dist") -> Column:
-    """1 / (1 + log10(age_days + 1)); 1.0 when the follow time is unknown."""
+    """1 / (1 + log10(age_days + 1)); 1.0 when the follow time is unknown or after the day of the run."""
     return F.when(F.col(time_dist).isNull(), F.lit(1.0)).otherwise(
-        F.lit(1.0) / (F.lit(1.0) + F.log10(F.col(time_dist) + F.lit(1)))
+        F.lit(1.0) / (F.lit(1.0) + F.log10(F.greatest(F.col(time_dist), F.lit(0)) + F.lit(1)))
     )
 
 

@@ -1,3 +1,3 @@
 """Runnable jobs. Each takes (spark, data_dir, out_dir=None, **params),
-reads the raw tables of `data_dir` and returns its result DataFrame; when
-`out_dir` is given it also writes the job's outputs there."""
+reads the raw tables of `data_dir` and returns its result DataFrame. Files that
+the job writes go to `out_dir` or, without one, to its own folder under the shared checkpoint folder."""

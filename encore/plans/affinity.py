@@ -37,7 +37,7 @@ from encore.sources.sinks import (
 )
 from encore.sources.tables import Tables
 from encore.plans import catalog_jobs, follow_ranking, graph_jobs
-from encore.sources.workspace import job_dir
+from encore.sources.workspace import job_dir, job_output
 from encore.functions.lists import pack
 
 FLAGS = ["from_phone", "from_search", "from_song", "from_artist", "from_star"]
@@ -107,8 +107,8 @@ def affinity_edge_features(spark: SparkSession, data_dir: str, out_dir: str | No
     """Per-edge features: follow age, source flags, creator activity and
     windowed clicks. Writes the table as Parquet."""
     out = edge_features(Tables(spark, data_dir), run_day)
-    if out_dir:
-        write_snapshot(out, f"{out_dir}/edge_features")
+    out, home = job_output(out, "affinity_edge_features", data_dir, out_dir)
+    write_snapshot(out, f"{home}/edge_features")
     return out
 
 
@@ -237,9 +237,9 @@ def affinity_model_rank(spark: SparkSession, data_dir: str, out_dir: str | None
     ranked = rank_within(model_scores(spark, data_dir, out_dir, run_day), "userid", "score", [F.col("friendid")])
     seen = logs.pair_click_counts(t.action_log).where(F.col("ds") == F.lit(run_day)).select("userid", "friendid")
     out = demote_seen_head(ranked.select("userid", "pos", "friendid", "score"), seen)
-    if out_dir:
-        write_serving_text(pack(out, "userid", "pos", F.col("friendid")), "userid", "payload",
-                           f"{out_dir}/model_rank/ds={run_day.isoformat()}")
+    out, home = job_output(out, "affinity_model_rank", data_dir, out_dir)
+    write_serving_text(pack(out, "userid", "pos", F.col("friendid")), "userid", "payload",
+                       f"{home}/model_rank/ds={run_day.isoformat()}")
     return out.select("userid", "pos", "friendid", "score")
 
 

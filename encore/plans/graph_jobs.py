@@ -11,6 +11,7 @@ from encore.operators import graph
 from encore.plans.defaults import RUN_DAY, as_of_for, epoch_ms
 from encore.sources.sinks import write_tsv
 from encore.sources.tables import Tables
+from encore.sources.workspace import job_output
 
 
 def clean_follow_edges(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -53,9 +54,9 @@ def artist_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = No
     account-to-id and account-to-name text tables (names only where present)."""
     out = Tables(spark, data_dir).artists.where(F.col("artistid").isNotNull()).select(
         "userid", "artistid", "artistname")
-    if out_dir:
-        write_tsv(out, ["userid", "artistid"], f"{out_dir}/artist_ids")
-        write_tsv(out.where(F.col("artistname").isNotNull()), ["userid", "artistname"], f"{out_dir}/artist_names")
+    out, home = job_output(out, "artist_accounts", data_dir, out_dir)
+    write_tsv(out, ["userid", "artistid"], f"{home}/artist_ids")
+    write_tsv(out.where(F.col("artistname").isNotNull()), ["userid", "artistname"], f"{home}/artist_names")
     return out
 
 

@@ -12,7 +12,7 @@ from encore.operators import logs, reports
 from encore.plans.defaults import RUN_DAY
 from encore.sources.sinks import write_snapshot
 from encore.sources.tables import Tables, read_trailing_days
-from encore.sources.workspace import job_dir
+from encore.sources.workspace import job_dir, job_output
 
 DWELL_SPANS = (1, 4, 7, 15, 30)
 
@@ -21,8 +21,8 @@ def pair_click_counts(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Daily feed-avatar impressions and clicks per user, shown account and
     algorithm; one partition per day."""
     out = logs.pair_click_counts(Tables(spark, data_dir).action_log)
-    if out_dir:
-        write_snapshot(out, f"{out_dir}/pair_click_counts", ["ds"])
+    out, home = job_output(out, "pair_click_counts", data_dir, out_dir)
+    write_snapshot(out, f"{home}/pair_click_counts", ["ds"])
     return out
 
 
@@ -30,8 +30,8 @@ def card_feedback_daily(spark: SparkSession, data_dir: str, out_dir: str | None
     """Daily dislikes, card impressions, avatar clicks and follows per user and
     recommended creator; one partition per day."""
     out = logs.card_feedback(Tables(spark, data_dir).action_log)
-    if out_dir:
-        write_snapshot(out, f"{out_dir}/card_feedback", ["ds"])
+    out, home = job_output(out, "card_feedback_daily", data_dir, out_dir)
+    write_snapshot(out, f"{home}/card_feedback", ["ds"])
     return out
 
 
@@ -43,8 +43,8 @@ def follow_page_impressions(spark: SparkSession, data_dir: str, out_dir: str | N
 def daily_dwell(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Seconds per user and day on the friends feed and timeline pages."""
     out = logs.daily_dwell(Tables(spark, data_dir).action_log)
-    if out_dir:
-        write_snapshot(out, f"{out_dir}/daily_dwell", ["ds"])
+    out, home = job_output(out, "daily_dwell", data_dir, out_dir)
+    write_snapshot(out, f"{home}/daily_dwell", ["ds"])
     return out
 
 

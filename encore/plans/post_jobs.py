@@ -16,6 +16,7 @@ from encore.operators.reports import non_null_counts
 from encore.plans.defaults import RUN_DAY, as_of_for, epoch_s
 from encore.sources.sinks import write_tsv
 from encore.sources.tables import Tables
+from encore.sources.workspace import job_output
 
 STAT_COLUMNS = ["score", "impressCount", "clickCount", "zanCount", "commentCount", "forwardCount", "segments"]
 # Segment slot layout of the popularity profile: (segment, slots).
@@ -72,8 +73,8 @@ def post_attribute_table(spark: SparkSession, data_dir: str, out_dir: str | None
         zero.alias("rawPrediction4newUser"), s("isMusicEvent").alias("isMusicVideo"),
         zero.alias("downgradeScore"), zero.alias("poolStatsScore"),
     )
-    if out_dir:
-        write_tsv(out, ATTRIBUTE_COLUMNS, f"{out_dir}/post_attributes")
+    out, home = job_output(out, "post_attribute_table", data_dir, out_dir)
+    write_tsv(out, ATTRIBUTE_COLUMNS, f"{home}/post_attributes")
     return out
 
 

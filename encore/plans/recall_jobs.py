@@ -23,6 +23,7 @@ from encore.plans import catalog_jobs, list_jobs, log_reports
 from encore.plans.defaults import RUN_DAY
 from encore.sources.sinks import write_serving_text, write_snapshot, write_tsv
 from encore.sources.tables import Tables
+from encore.sources.workspace import job_output
 from encore.functions.lists import pack
 
 
@@ -36,8 +37,8 @@ def fatigue_exposures(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Creator cards to suppress: seen in the last 7 days (control) or 30
     days (treatment). Writes a dated suppression table."""
     out = recall.fatigue_pairs(logs.card_feedback(Tables(spark, data_dir).action_log), run_day, salt)
-    if out_dir:
-        write_snapshot(out.withColumn("ds", F.lit(run_day)), f"{out_dir}/fatigue", ["ds"])
+    out, home = job_output(out, "fatigue_exposures", data_dir, out_dir)
+    write_snapshot(out.withColumn("ds", F.lit(run_day)), f"{home}/fatigue", ["ds"])
     return out
 
 
@@ -109,8 +110,8 @@ def song_recall(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     """Accounts of artists behind the user's preferred songs (reason: the song).
     Writes recall channel partition type=song."""
     out = song_channel(Tables(spark, data_dir), run_day, blocked=blocked)
-    if out_dir:
-        write_snapshot(out.withColumn("type", F.lit("song")), f"{out_dir}/recall", ["type"])
+    out, home = job_output(out, "song_recall", data_dir, out_dir)
+    write_snapshot(out.withColumn("type", F.lit("song")), f"{home}/recall", ["type"])
     return out
 
 
@@ -119,29 +120,22 @@ def follow_recall(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Accounts similar to the verified accounts a user follows (reason: the
     followed account). Writes recall channel partition type=follow."""
     out = follow_channel(Tables(spark, data_dir), run_day)
-    if out_dir:
-        write_snapshot(out.withColumn("type", F.lit("follow")), f"{out_dir}/recall", ["type"])
+    out, home = job_output(out, "follow_recall", data_dir, out_dir)
+    write_snapshot(out.withColumn("type", F.lit("follow")), f"{home}/recall", ["type"])
     return out
 
 
 def creator_recall_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          run_day: dt.date = RUN_DAY) -> DataFrame:
     """Union of the song and follow channels, every reason gathered per user
-    and candidate creator. With out_dir, each channel is written as its own
-    partition first and the merge reads them back; then the merged table and
-    serving text `creator:reasonId-type-alg&...` per user are written."""
+    and candidate creator. Each channel is also written as its own partition,
+    then the merged table and serving text `creator:reasonId-type-alg&...` per user."""
     t = Tables(spark, data_dir)
-    if out_dir:
-        song_recall(spark, data_dir, out_dir, run_day)
-        follow_recall(spark, data_dir, out_dir, run_day)
-        channels = [spark.read.parquet(f"{out_dir}/recall").drop("type")]
-    else:
-        channels = [song_channel(t, run_day), follow_channel(t, run_day)]
+    channels = [song_recall(spark, data_dir, out_dir, run_day), follow_recall(spark, data_dir, out_dir, run_day)]
     merged = recall.merge_recall(channels, t.follow_edges.where(F.col("friendid").isNotNull()))
-    if out_dir:
-        write_snapshot(merged, f"{out_dir}/recall_merged")
-        write_serving_text(reasons_payload(merged), "userid", "payload",
-                           f"{out_dir}/recall_text")
+    merged, home = job_output(merged, "creator_recall_merge", data_dir, out_dir)
+    write_snapshot(merged, f"{home}/recall_merged")
+    write_serving_text(reasons_payload(merged), "userid", "payload", f"{home}/recall_text")
     return merged
 
 
@@ -157,9 +151,9 @@ def recall_post_feed(spark: SparkSession, data_dir: str, out_dir: str | None = N
     seen = t.feed_log.where(F.col("action") == "eventimpress").select(
         F.col("user_id").alias("userid"), F.col("evt_id").alias("eventid")).distinct()
     out = recall.newest_unseen_posts(pairs, posts, seen, k)
-    if out_dir:
-        write_serving_text(pack(out, "userid", "pos", F.concat(F.col("eventid").cast("string"), F.lit("_0_0"))),
-                           "userid", "payload", f"{out_dir}/recall_posts/ds={run_day.isoformat()}")
+    out, home = job_output(out, "recall_post_feed", data_dir, out_dir)
+    write_serving_text(pack(out, "userid", "pos", F.concat(F.col("eventid").cast("string"), F.lit("_0_0"))),
+                       "userid", "payload", f"{home}/recall_posts/ds={run_day.isoformat()}")
     return out
 
 
@@ -179,10 +173,10 @@ def follow_training_sets(spark: SparkSession, data_dir: str, out_dir: str | None
     pairs = verified_follows(Tables(spark, data_dir), blocked)
     out = rank_within(pairs, "userid", "first_ms", [F.col("friendid")], descending=False, pos="seq_pos").select(
         "userid", "friendid", F.lit(1.0).alias("rating"), "seq_pos")
-    if out_dir:
-        write_tsv(out, ["userid", "friendid", "rating"], f"{out_dir}/ratings")
-        write_serving_text(pack(out, "userid", "seq_pos", F.col("friendid")), "userid", "payload",
-                           f"{out_dir}/sequences", gzip=False)
+    out, home = job_output(out, "follow_training_sets", data_dir, out_dir)
+    write_tsv(out, ["userid", "friendid", "rating"], f"{home}/ratings")
+    write_serving_text(pack(out, "userid", "seq_pos", F.col("friendid")), "userid", "payload",
+                       f"{home}/sequences", gzip=False)
     return out
 
 

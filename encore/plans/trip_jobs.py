@@ -14,20 +14,18 @@ from encore.operators import trips
 from encore.plans.affinity import write_report
 from encore.sources.sinks import load_pipeline_model, materialize, path_exists, save_model, write_tsv
 from encore.sources.tables import Tables
-from encore.sources.workspace import job_dir
+from encore.sources.workspace import job_dir, job_output
 
 FEATURES = ["passenger_count", "distance_km", "hour_passed", "am_pm", "day_week", "week_month", "week_year"]
 
 
 def trip_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Complete labelled trips with typed fields (key dropped). With out_dir,
-    writes how many rows were rejected."""
+    """Complete labelled trips with typed fields (key dropped). Writes how many rows were rejected."""
     raw = Tables(spark, data_dir).trips
-    kept = trips.ingest(raw)
-    if out_dir:
-        report = raw.agg(F.count(F.lit(1)).alias("n")).crossJoin(kept.agg(F.count(F.lit(1)).alias("k"))).select(
-            (F.col("n") - F.col("k")).alias("rejected"), F.col("k").alias("kept"))
-        report.write.mode("overwrite").parquet(f"{out_dir}/trip_ingest_report")
+    kept, home = job_output(trips.ingest(raw), "trip_ingest", data_dir, out_dir)
+    report = raw.agg(F.count(F.lit(1)).alias("n")).crossJoin(kept.agg(F.count(F.lit(1)).alias("k"))).select(
+        (F.col("n") - F.col("k")).alias("rejected"), F.col("k").alias("kept"))
+    report.write.mode("overwrite").parquet(f"{home}/trip_ingest_report")
     return kept.drop("key")
 
 
@@ -66,15 +64,15 @@ def fare_model_train(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def fare_scoring_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score every valid trip with the saved fare model; with out_dir, write
+    """Score every valid trip with the saved fare model. Writes
     `key<TAB>prediction` text."""
     home = job_dir(spark, "fare_model", data_dir, out_dir)
     if not path_exists(spark, f"{home}/model"):
         fare_model_train(spark, data_dir, out_dir)
     model = load_pipeline_model(f"{home}/model")
     out = model.transform(_model_rows(trips.trip_features(Tables(spark, data_dir).trips))).select("key", "prediction")
-    if out_dir:
-        write_tsv(out, ["key", "prediction"], f"{out_dir}/fare_scores")
+    out, home = job_output(out, "fare_scoring_export", data_dir, out_dir)
+    write_tsv(out, ["key", "prediction"], f"{home}/fare_scores")
     return out
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -28,3 +28,9 @@ def job_dir(spark: SparkSession, job: str, data_dir: str, out_dir: str | None =
         return f"{out_dir.rstrip('/')}/{job}"
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/encore/{tag}/{job}"
+
+
+def job_output(out: DataFrame, job: str, data_dir: str, out_dir: str | None = None) -> tuple[DataFrame, str]:
+    """A job's result, computed once and stored in the checkpoint folder, and the folder for the
+    files that the job writes from it: `out_dir` if given, else the job's own (see `job_dir`)."""
+    return out.checkpoint(), out_dir.rstrip("/") if out_dir else job_dir(out.sparkSession, job, data_dir)
