@@ -21,7 +21,11 @@ WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows whose texts together stay near `limit` bytes (one row at least)."""
+    """Cut a batch into runs of rows whose texts together stay near `limit` bytes (one row at least).
+
+    After the last one, memory that is free again goes back to the system: Spark keeps its Python
+    workers for later tasks, and each would hold on to the most that it ever used.
+    """
     texts = batch.column(batch.schema.get_field_index(column))
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
     start = 0
@@ -30,6 +34,8 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         stop = max(start + 1, int(np.searchsorted(ends, used + limit, side="right")))
         yield batch.slice(start, stop - start)
         start = stop
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
