@@ -34,6 +34,11 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         stop = max(start + 1, int(np.searchsorted(ends, used + limit, side="right")))
         yield batch.slice(start, stop - start)
         start = stop
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give free memory back to the system."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()
 
@@ -68,7 +73,8 @@ class Hasher:
 
     def __init__(self, data: np.ndarray) -> None:
         size = max(SLICE_BYTES * 2, 1 << int(len(data) + 1).bit_length())
-        powers, self._inverses, values = _tables(size)
+        # Only tables of the usual size are kept: those of a very long text take 16 bytes for each of its bytes.
+        powers, self._inverses, values = (_tables if size == SLICE_BYTES * 2 else _tables.__wrapped__)(size)
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(values[data] * powers[: len(data)], out=self._sums[1:])
 

@@ -92,16 +92,23 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return at[np.flatnonzero(cut[:n])]
 
 
+@lru_cache(maxsize=1)
+def read_ranks(content: bytes) -> tuple[dict[bytes, int], pa.Table]:
+    """The rank of each token in a rank file, and the pairs of tokens that merge into another."""
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
+    splits = [(ranks.get(t[:i]), ranks.get(t[i:]), rank) for t, rank in ranks.items() for i in range(1, len(t))]
+    left, right, merged = (np.array(c, np.int64) for c in zip(*(s for s in splits if None not in s)))
+    return ranks, pa.table({"pair": left << 32 | right, "merged": merged})
+
+
 class Vocabulary:
     """A rank file's tokens as DuckDB tables: pairs of tokens that merge, and the bytes of each token."""
 
     def __init__(self, content: bytes) -> None:
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
+        self.ranks, merges = read_ranks(content)
         self.of_byte = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
-        splits = [(self.ranks.get(t[:i]), self.ranks.get(t[i:]), rank) for t, rank in self.ranks.items() for i in range(1, len(t))]
-        left, right, merged = (np.array(c, np.int64) for c in zip(*(s for s in splits if None not in s)))
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
-        self._table("merges", pa.table({"pair": left << 32 | right, "merged": merged}))
+        self._table("merges", merges)
         self._table("pieces", pa.table({"id": list(self.ranks.values()), "piece": [t.decode("latin-1") for t in self.ranks]}))
 
     def _table(self, name: str, rows: pa.Table) -> None:
@@ -141,6 +148,12 @@ def vocabulary(content: bytes) -> Vocabulary:
     return Vocabulary(content)
 
 
+def close_vocabulary() -> None:
+    """End the database when a task ends: Spark keeps its Python workers, whose next task may need the memory."""
+    vocabulary.cache_clear()
+    arrays.release_memory()
+
+
 def encode_batches(batches: Iterator[pa.RecordBatch], content: bytes) -> Iterator[pa.RecordBatch]:
     """Replace column `text` by `ids`, in batches of about a megabyte of text."""
     def encoded(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,6 +183,8 @@ def encode_batches(batches: Iterator[pa.RecordBatch], content: bytes) -> Iterato
                 held, size = [], 0
     if held:
         yield from encoded(held)
+    held.clear()
+    close_vocabulary()
 
 
 def shared_ranks(spark: SparkSession, path: str) -> Broadcast:
@@ -197,6 +212,7 @@ def decode(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id", ids_col:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(vocabulary(content.value).decode(part.column("ids")), pa.binary())], names=["id", "decoded"])
+        close_vocabulary()
 
     rows = encoded.select(F.col(id_col).alias("id"), F.coalesce(ids_col, F.array().cast("array<int>")).alias("ids"))
     return rows.mapInArrow(run, f"id {encoded.schema[id_col].dataType.simpleString()}, decoded binary").withColumnRenamed("id", id_col)
