@@ -54,3 +54,11 @@ def searched_creators(search_log: DataFrame, song_artists: DataFrame, artists: D
     return searched_songs(search_log).join(first_artist, "songid").join(
         artist_account_map(artists).withColumnRenamed("creatorid", "friendid"), "artistid"
     ).select("userid", "friendid", "artistid", "songid")
+
+
+def local_song_creators(local_songs: DataFrame, song_artists: DataFrame, artists: DataFrame) -> DataFrame:
+    """Distinct (userid, friendid): accounts of the artists, in any place, of songs that the user keeps
+    as files. File names and other entries that are no positive song id give nothing."""
+    kept = local_songs.select("userid", decimal_int("songid").alias("songid")).where(F.col("songid") > 0)
+    return kept.join(song_creators(song_artists, artists), "songid").select(
+        "userid", F.col("creatorid").alias("friendid")).distinct()

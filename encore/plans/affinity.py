@@ -84,15 +84,19 @@ def edge_base(t: Tables, run_day: dt.date, with_activity: bool = True, hot_rows:
     return edges.join(phone, ["userid", "friendid"], "left")
 
 
-def edge_features(t: Tables, run_day: dt.date = RUN_DAY) -> DataFrame:
-    """The 15-column per-edge feature table."""
-    edges = edge_base(t, run_day)
+def flagged_edges(t: Tables, run_day: dt.date, with_activity: bool = True) -> DataFrame:
+    """`edge_base` with from_search and from_song; a flag that does not hold may be null."""
     search = catalog.searched_creators(t.search_log, t.song_artists, t.artists).select(
         "userid", "friendid").distinct().withColumn("from_search", F.lit(1))
     song = played_artist_pairs(t.packed_lists, t.artists).withColumn("from_song", F.lit(1))
+    return edge_base(t, run_day, with_activity).join(search, ["userid", "friendid"], "left").join(
+        song, ["userid", "friendid"], "left")
+
+
+def edge_features(t: Tables, run_day: dt.date = RUN_DAY) -> DataFrame:
+    """The 15-column per-edge feature table."""
     windows = interaction_windows(daily_interactions(t.feed_log), run_day)
-    joined = edges.join(search, ["userid", "friendid"], "left").join(song, ["userid", "friendid"], "left").join(
-        windows, ["userid", "friendid"], "left")
+    joined = flagged_edges(t, run_day).join(windows, ["userid", "friendid"], "left")
     return joined.select(
         "userid", "friendid", "time_dist",
         *[F.coalesce(F.col(f), F.lit(0)).cast("int").alias(f) for f in FLAGS],

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 TABLES = (
     "accounts", "artists", "song_artists", "follow_edges", "contacts", "action_log",
     "feed_log", "post_pool", "post_engagement", "search_log", "packed_lists", "trips",
-    "editorial_dump",
+    "editorial_dump", "local_songs", "outside_friends",
 )
 
 

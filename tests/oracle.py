@@ -10,7 +10,7 @@ import duckdb
 TABLES = (
     "accounts", "artists", "song_artists", "follow_edges", "contacts", "action_log",
     "feed_log", "post_pool", "post_engagement", "search_log", "packed_lists", "trips",
-    "editorial_dump",
+    "editorial_dump", "local_songs", "outside_friends",
 )
 
 
