@@ -36,6 +36,8 @@ def test_creators_follow_their_scores(spark, folder, home):
     _ranked_well(rows, "creatorid")
     recalled = {(r.userid, r.creatorid): r.reasons for r in recall_jobs.creator_recall_merge(spark, d).collect()}
     assert {(r.userid, r.creatorid): r.reasons for r in rows} == recalled and len(rows) == len(recalled)
+    # The text is written from stored lists, one per user, so that rows are not gathered again.
+    assert spark.read.parquet(f"{out}/creator_recs/ranked").count() == len({r.userid for r in rows})
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
